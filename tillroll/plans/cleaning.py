@@ -17,9 +17,6 @@ session for the same input files is reused.
 
 from __future__ import annotations
 
-import hashlib
-import threading
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ids import reads_as_zero
 from tillroll.operators.cleaning import DUPLICATE_KEY, drop_unidentified, purge_duplicates, remove_outliers
-from tillroll.session import checkpoint_root
+from tillroll.plans.snapshots import derived_path
 from tillroll.sources.tables import materialize, write_table
 
 STAGES = ("loaded", "identified", "deduplicated", "quantity_checked", "price_checked")
@@ -98,30 +95,12 @@ def _open(spark: SparkSession, out_path: str) -> CleanResult:
     )
 
 
-_RUNS: dict[tuple[str, str], str] = {}
-_LOCK = threading.Lock()
-
-
-def _snapshot_key(lines: DataFrame) -> str:
-    """Identity of the input: its file list (Parquet files are immutable)."""
-    files = sorted(lines.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-
-
 def cleaned(spark: SparkSession, source_path: str, threshold: float = 3.0) -> CleanResult:
     """Clean the invoice table at ``source_path`` once per session.
 
     The result tables live under ``<checkpoint folder>/clean_invoices-<id>``;
-    a second call in this process for the same input files reuses them.
+    a later call in this process for the same input files reuses them.
     """
     lines = spark.read.parquet(source_path)
-    root = checkpoint_root(spark)
-    key = (root, f"{source_path}|{_snapshot_key(lines)}|{threshold}")
-    with _LOCK:
-        known = _RUNS.get(key)
-        if known is not None:
-            return _open(spark, known)
-        out = f"{root}/clean_invoices-{uuid.uuid4().hex[:12]}"
-        result = run_cleaning(lines, out, threshold)
-        _RUNS[key] = out
-        return result
+    path = derived_path(spark, "clean_invoices", lines, lambda p: run_cleaning(lines, p, threshold), str(threshold))
+    return _open(spark, path)
