@@ -244,3 +244,37 @@ def customer_behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.segment_mix_by_country(clean_lines(spark, data_dir))
+
+
+# Approximate reports (bounded memory per group) --------------------------------------
+
+
+def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import approx as A
+
+    return A.approx_count_distinct(clean_lines(spark, data_dir), "CustomerID", "NumCustomers")
+
+
+def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import approx as A
+
+    return A.approx_count_distinct(clean_lines(spark, data_dir), "CustomerID", "customers", by=("Country",))
+
+
+def approx_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import approx as A
+
+    return A.approx_count_distinct(clean_lines(spark, data_dir), "StockCode", "products", by=("Country",))
+
+
+def approx_customer_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import approx as A
+
+    spend = U.customer_spend(clean_lines(spark, data_dir)).where("total_spent IS NOT NULL")
+    return A.approx_quantiles(spend, "total_spent", [i / 10 for i in range(1, 10)])
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import approx as A
+
+    return A.approx_top(clean_lines(spark, data_dir), ("StockCode", "Description"), "Quantity", n=10, k=1000)

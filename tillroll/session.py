@@ -52,12 +52,17 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured for checkpoints and work tables.
 
-    Raises when the session has none: jobs never fall back to a local
-    temporary folder on their own.
+    On a cluster the session must name one; the jobs raise otherwise.  A
+    single-machine session (``local`` master) without one gets a fresh
+    temporary folder, as a test run would.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
     if not root:
         raise RuntimeError(
             f"Set {CHECKPOINT_DIR_KEY} to a folder on shared storage; "
