@@ -8,7 +8,7 @@ from tillroll.functions.calendar import (
     weekday_name,
 )
 from tillroll.functions.ids import numeric_prefix, reads_as_zero
-from tillroll.functions.money import line_revenue, round_half_up
+from tillroll.functions.money import line_revenue, round_half_up, round_money
 from tillroll.functions.numbers import nan_to_null, significant_label
 
 __all__ = [
@@ -21,6 +21,7 @@ __all__ = [
     "numeric_prefix",
     "reads_as_zero",
     "round_half_up",
+    "round_money",
     "significant_label",
     "weekday_name",
 ]

@@ -18,3 +18,12 @@ def line_revenue(quantity: str = "Quantity", price: str = "UnitPrice") -> Column
 def round_half_up(col: Column, scale: int) -> Column:
     """Decimal rounding, half away from zero (Spark's ``round``)."""
     return F.round(col, scale)
+
+
+def round_money(total: Column) -> Column:
+    """A revenue total rounded half away from zero to 2 places.
+
+    ``round`` widens the decimal by one digit; the total already has scale
+    2, so the result keeps the sum's type, decimal(29,2).
+    """
+    return F.round(total, 2).cast("decimal(29,2)")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue
+from tillroll.functions.money import line_revenue, round_money
 from tillroll.operators.cleaning import filter_period
 
 PERIOD_START = "2010-12-01"
@@ -27,7 +27,7 @@ def lines_by_country(df: DataFrame, geo: str = "Country") -> DataFrame:
 
 def spend_by_country(df: DataFrame, geo: str = "Country") -> DataFrame:
     """Revenue per country rounded half away from zero to 2 places."""
-    return df.groupBy(geo).agg(F.round(F.sum(line_revenue()), 2).alias("TotalSpending"))
+    return df.groupBy(geo).agg(round_money(F.sum(line_revenue())).alias("TotalSpending"))
 
 
 def country_profile(df: DataFrame, geo: str = "Country") -> DataFrame:
@@ -80,7 +80,7 @@ def top_customer_by_country(df: DataFrame, min_spend: float = 1000, n: int = 1,
     """
     spend = (
         df.groupBy(geo, "CustomerID")
-        .agg(F.round(F.sum(line_revenue()), 2).alias("TotalSpending"))
+        .agg(round_money(F.sum(line_revenue())).alias("TotalSpending"))
         .where(F.col("TotalSpending") > F.lit(min_spend))
     )
     w = Window.partitionBy(geo).orderBy(F.col("TotalSpending").desc(), F.col("CustomerID").asc_nulls_last())

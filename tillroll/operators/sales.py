@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import MONTH_NAMES, WEEKDAY_NAMES, list_position, month_name, weekday_name
-from tillroll.functions.money import line_revenue
+from tillroll.functions.money import line_revenue, round_money
 
 
 def with_revenue(df: DataFrame, name: str = "revenue", quantity: str = "Quantity", price: str = "UnitPrice") -> DataFrame:
@@ -149,7 +149,7 @@ def product_totals(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Units and revenue (rounded to 2 places) per (code, description)."""
     return df.groupBy(*by, "StockCode", "Description").agg(
         F.sum(F.col("Quantity").cast("bigint")).alias("Total_Quantity"),
-        F.round(F.sum(line_revenue()), 2).alias("Total_Sales"),
+        round_money(F.sum(line_revenue())).alias("Total_Sales"),
     )
 
 
