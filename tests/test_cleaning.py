@@ -19,12 +19,13 @@ def line(inv="1", code="A", desc="X", qty=1, ts=T0, price="1.00", cust="17850",
 
 
 def test_reads_as_zero_follows_numeric_prefix(spark):
-    ids = ["", "0", "0.0", "abc", "12abc", "17850.0", None, " 13456", "  0", "-0", "0e5", ".0", "1e-3"]
+    ids = ["", "0", "0.0", "abc", "12abc", "17850.0", None, " 13456", "  0", "-0", "0e5", ".0", "1e-3", "1e-400", "7", "9x"]
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     got = dict(df.select("id", reads_as_zero("id").alias("z")).collect())
     assert got == {
         "": True, "0": True, "0.0": True, "abc": True, "12abc": False, "17850.0": False, None: False,
         " 13456": False, "  0": True, "-0": True, "0e5": True, ".0": True, "1e-3": False,
+        "1e-400": True, "7": False, "9x": False,
     }
 
 

@@ -28,8 +28,18 @@ def reads_as_zero(col: Column | str) -> Column:
     ``' 13456'`` do not.
     """
     c = F.col(col) if isinstance(col, str) else col
-    prefix = numeric_prefix(c)
-    value = prefix.try_cast("double")
-    return F.when(c.isNull(), F.lit(False)).otherwise(
-        (prefix == F.lit("")) | (value == F.lit(0.0))
+    first = F.substring(c, 1, 1)
+    # A missing prefix reads as 0, so an empty extraction counts as zero.
+    value = F.coalesce(numeric_prefix(c).try_cast("double"), F.lit(0.0))
+    return (
+        F.when(c.isNull(), F.lit(False))
+        # Common cases without a regular expression: a leading digit 1-9
+        # starts a non-zero prefix unless an exponent could underflow it
+        # ('1e-400'); '' and '0' read as zero.
+        .when(
+            first.between("1", "9") & ~c.contains("e") & ~c.contains("E"),
+            F.lit(False),
+        )
+        .when((c == F.lit("")) | (c == F.lit("0")), F.lit(True))
+        .otherwise(value == F.lit(0.0))
     )
