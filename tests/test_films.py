@@ -156,14 +156,16 @@ def test_correlation_agrees_with_pandas(spark, rows):
         for fb in ("a", "b"):
             w = None if want is None else want.loc[fa, fb]
             g = got[(fa, fb)]
+            # the diagonal names one column twice; select it once
+            cols = list(dict.fromkeys([fa, fb]))
             if w is None or (isinstance(w, float) and math.isnan(w)):
-                both = pdf[[fa, fb]].dropna()
+                both = pdf[cols].dropna()
                 if len(both) >= 2 and both[fa].std() > 1e-9 and both[fb].std() > 1e-9:
                     raise AssertionError((fa, fb, g, w))
                 continue
             if g is None:
                 # pandas reports rounding noise on (near-)constant columns as a coefficient
-                both = pdf[[fa, fb]].dropna()
+                both = pdf[cols].dropna()
                 assert both[fa].nunique() <= 1 or both[fb].nunique() <= 1
                 continue
             assert abs(g - w) < 1e-6, (fa, fb, g, w)
