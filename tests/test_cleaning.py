@@ -63,6 +63,34 @@ def test_number_duplicates_orders_by_quantity_then_price(spark):
     assert got == [(1, None, "1.00"), (2, 1, "1.00"), (3, 1, "2.00"), (4, 3, "1.00")]
 
 
+def test_number_duplicates_splits_a_hot_key_and_matches_brute_force(spark):
+    # One key holds most rows (with NULL key parts and NULL order values); the
+    # rest are small groups.  Compare with numbering the sorted rows in Python.
+    rows = []
+    for i in range(400):
+        qty = None if i % 37 == 0 else (i * 7) % 23
+        rows.append(line(inv="hot", cust=None, desc=None, qty=qty, price=f"{i % 5}.00", recv=T0 + dt.timedelta(seconds=i)))
+    for i in range(60):
+        rows.append(line(inv=f"small{i % 20}", qty=i % 3, recv=T0 + dt.timedelta(seconds=i)))
+    rows += [line(inv="hot", cust=None, desc=None, qty=1, price="1.00")] * 3
+    df = spark.createDataFrame(rows, LINE_SCHEMA).repartition(5)
+    got = C.number_duplicates(df).collect()
+    assert len(got) == len(rows)
+
+    def sort_key(r):
+        nf = lambda v: (v is not None, v)  # NULLs first
+        return (nf(r.Quantity), nf(r.UnitPrice), nf(r.received_at))
+
+    groups = {}
+    for r in got:
+        groups.setdefault(tuple(r[k] for k in C.DUPLICATE_KEY), []).append(r)
+    assert len(groups) == 21
+    for members in groups.values():
+        ranked = sorted(members, key=lambda r: r.rn)
+        assert [r.rn for r in ranked] == list(range(1, len(members) + 1))
+        assert [sort_key(r) for r in ranked] == sorted(sort_key(r) for r in members)
+
+
 def test_duplicate_rows_groups_nulls_together(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "name string")
     got = sorted(((r.name or "-"), r.copies) for r in C.duplicate_rows(df, ("name",)).collect())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import reads_as_zero
+from tillroll.operators.ordering import with_position
 
 # The key under which two invoice lines count as copies of each other.  It
 # leaves out quantity and price, so lines that differ only there share a key.
@@ -85,12 +86,24 @@ def number_duplicates(
 
     NULL key parts compare equal.  Rows still tied under ``order_by`` are
     interchangeable for the caller.
-    """
-    from pyspark.sql import Window
 
+    A window partitioned by the key would hand every row of a key to one
+    task, and one key may hold a large share of the table.  Instead rows get
+    global positions under (key, order) from a range shuffle, which cuts a
+    large key across many partitions; the first position of each key comes
+    from a partial aggregate and is joined back with null-safe equality
+    (adaptive execution splits the large side of a hot key), and ``rn`` is
+    the distance from it.
+    """
     order = list(order_by) if order_by is not None else default_line_order()
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    key_order = [F.col(k).asc_nulls_first() for k in keys]
+    positioned = with_position(df, key_order + order, name="_pos")
+    firsts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    p = positioned.alias("p")
+    f = firsts.alias("f")
+    cond = [F.col(f"p.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    rn = (F.col("p._pos") - F.col("f._first") + F.lit(1)).cast("int").alias(name)
+    return p.join(f, cond, "inner").select(*[F.col(f"p.{c}") for c in df.columns], rn)
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEY, name: str = "copies") -> DataFrame:
