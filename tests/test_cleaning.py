@@ -130,4 +130,6 @@ def test_cleaning_plan_has_no_unpartitioned_window(spark):
     plan = price_checked_lines(quantity_checked_lines(C.purge_duplicates(C.drop_unidentified(df))))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in text
-    assert "BroadcastNestedLoopJoin" in text or "BroadcastExchange" in text
+    # the column statistics arrive as a scalar subquery, not a join or a window
+    assert "Subquery" in text
+    assert "NestedLoopJoin" not in text

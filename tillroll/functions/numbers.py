@@ -1,11 +1,21 @@
-"""Numeric helpers: NaN handling and short labels for coefficients."""
+"""Numeric helpers: NaN handling, table-wide scalars and short labels for coefficients."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row aggregate as a scalar subquery.
+
+    Spark merges subqueries over the same aggregate into one, computes it
+    once and inlines the values, so using them costs no join and keeps the
+    consuming projection in generated code.
+    """
+    return {c: one_row.select(c).scalar() for c in one_row.columns}
+
+
 def nan_to_null(col: Column | str) -> Column:
     """NaN becomes NULL so that averages, casts and counts treat it as missing."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ids import reads_as_zero
+from tillroll.functions.numbers import scalars
 from tillroll.operators.ordering import with_position
 
 # The key under which two invoice lines count as copies of each other.  It
@@ -133,12 +134,8 @@ def zscore_expr(col: str, mean: Column, sd: Column) -> Column:
 
 def with_zscore(df: DataFrame, col: str, name: str = "z_score") -> DataFrame:
     """Add the distance of ``col`` from the table mean in population sds."""
-    stats = column_stats(df, col)
-    return (
-        df.crossJoin(F.broadcast(stats))
-        .withColumn(name, zscore_expr(col, F.col("_mean"), F.col("_sd")))
-        .drop("_mean", "_sd")
-    )
+    stats = scalars(column_stats(df, col))
+    return df.withColumn(name, zscore_expr(col, stats["_mean"], stats["_sd"]))
 
 
 def with_zscores(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -150,11 +147,8 @@ def with_zscores(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}")]
-    stats = df.agg(*aggs)
-    out = df.crossJoin(F.broadcast(stats))
-    for i, (c, name) in enumerate(cols.items()):
-        out = out.withColumn(name, zscore_expr(c, F.col(f"_m{i}"), F.col(f"_s{i}")))
-    return out.drop(*[f"_m{i}" for i in range(len(cols))], *[f"_s{i}" for i in range(len(cols))])
+    stats = scalars(df.agg(*aggs))
+    return df.withColumns({name: zscore_expr(c, stats[f"_m{i}"], stats[f"_s{i}"]) for i, (c, name) in enumerate(cols.items())})
 
 
 def find_outliers(df: DataFrame, col: str, threshold: float = 3.0, name: str = "z_score") -> DataFrame:

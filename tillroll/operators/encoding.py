@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.numbers import nan_to_null
+from tillroll.functions.numbers import nan_to_null, scalars
 from tillroll.operators.ordering import with_position
 
 
@@ -38,20 +38,18 @@ def nans_to_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULL and NaN in each column with the mean of its present values.
 
-    The means come from one aggregation whose single row is broadcast.  The
+    The means come from one aggregation, used as scalar subqueries.  The
     filled column is double, so a fractional mean is never cut short by an
     integer column type.  A column without any value stays NULL.
     """
-    means = df.agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"_mean_{i}") for i, c in enumerate(cols)])
-    joined = df.crossJoin(F.broadcast(means))
+    means = scalars(df.agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"_mean_{i}") for i, c in enumerate(cols)]))
     idx = {c: i for i, c in enumerate(cols)}
-    out = joined.select(
+    return df.select(
         *[
-            F.coalesce(nan_to_null(F.col(c).cast("double")), F.col(f"_mean_{idx[c]}")).alias(c) if c in idx else F.col(c)
+            F.coalesce(nan_to_null(F.col(c).cast("double")), means[f"_mean_{idx[c]}"]).alias(c) if c in idx else F.col(c)
             for c in df.columns
         ]
     )
-    return out
 
 
 def truncate_to_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:

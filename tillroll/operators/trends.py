@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import scalars
 from tillroll.operators.correlation import pearson
 
 Z_95 = 1.959963984540054  # two-sided 95% normal quantile
@@ -35,10 +36,10 @@ def scatter_density(df: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
     """Counts per (x_bin, y_bin) cell over rows with both values; empty cells
     are absent.  At most bins x bins rows."""
     data = _both(df, x, y).select("_x", "_y")
-    bounds = data.agg(F.min("_x").alias("_x0"), F.max("_x").alias("_x1"), F.min("_y").alias("_y0"), F.max("_y").alias("_y1"))
-    binned = data.crossJoin(F.broadcast(bounds)).select(
-        _bin(F.col("_x"), F.col("_x0"), F.col("_x1"), bins).alias("x_bin"),
-        _bin(F.col("_y"), F.col("_y0"), F.col("_y1"), bins).alias("y_bin"),
+    b = scalars(data.agg(F.min("_x").alias("_x0"), F.max("_x").alias("_x1"), F.min("_y").alias("_y0"), F.max("_y").alias("_y1")))
+    binned = data.select(
+        _bin(F.col("_x"), b["_x0"], b["_x1"], bins).alias("x_bin"),
+        _bin(F.col("_y"), b["_y0"], b["_y1"], bins).alias("y_bin"),
     )
     return binned.groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
 
@@ -150,9 +151,8 @@ def bootstrap_band(
         F.col(id_col).alias("_id"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
     m = _moments(data, "_x", "_y")
-    centred = data.crossJoin(F.broadcast(m.select("mx", "my"))).select(
-        "_id", (F.col("_x") - F.col("mx")).alias("_cx"), (F.col("_y") - F.col("my")).alias("_cy")
-    )
+    c = scalars(m.select("mx", "my"))
+    centred = data.select("_id", (F.col("_x") - c["mx"]).alias("_cx"), (F.col("_y") - c["my"]).alias("_cy"))
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")
     weighted = centred.select("*", rep).withColumn(
         "w", poisson_weight(bootstrap_uniform(F.col("_id"), F.col("b"), seed)).cast("double")
@@ -175,8 +175,11 @@ def bootstrap_band(
     ).where(F.col("slope_b").isNotNull())
     good = m.where((F.col("n") >= 3) & (F.col("sxx") > 0))
     grid = _grid(good, points).select("point", "x", "mx", "my", (F.col("my") + F.col("sxy") / F.col("sxx") * (F.col("x") - F.col("mx"))).alias("fit"))
-    # replicates x points rows: bounded by the parameters, not by the data.
-    preds = grid.crossJoin(lines).select(
+    # Every replicate line is evaluated at every grid point: replicates x
+    # points rows, bounded by the parameters, not by the data.  The grid has
+    # at most ``points`` rows, so it is broadcast.
+    per_point = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    preds = per_point.join(F.broadcast(grid), "point").select(
         "point", "x", "fit",
         (F.col("my") + F.col("cy_b") + F.col("slope_b") * (F.col("x") - F.col("mx") - F.col("cx_b"))).alias("pred"),
     )

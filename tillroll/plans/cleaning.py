@@ -65,13 +65,16 @@ def stage_count_frame(lines: DataFrame, deduplicated: DataFrame, clean: DataFram
     first = lines.agg(
         F.count(F.lit(1)).alias("loaded"),
         F.count_if(~reads_as_zero("CustomerID")).alias("identified"),
-    )
-    dedup = deduplicated.agg(F.count(F.lit(1)).alias("deduplicated"))
-    qty = quantity_checked_lines(deduplicated, threshold).agg(F.count(F.lit(1)).alias("quantity_checked"))
-    price = clean.agg(F.count(F.lit(1)).alias("price_checked"))
-    wide = first.crossJoin(dedup).crossJoin(qty).crossJoin(price)
-    args = ", ".join(f"'{s}', `{s}`" for s in STAGES)
-    return wide.selectExpr(f"stack({len(STAGES)}, {args}) as (stage, rows)")
+    ).selectExpr("stack(2, 'loaded', loaded, 'identified', identified) as (stage, rows)")
+    later = {
+        "deduplicated": deduplicated,
+        "quantity_checked": quantity_checked_lines(deduplicated, threshold),
+        "price_checked": clean,
+    }
+    out = first
+    for stage, frame in later.items():
+        out = out.unionByName(frame.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows")))
+    return out
 
 
 def run_cleaning(lines: DataFrame, out_path: str, threshold: float = 3.0) -> CleanResult:
