@@ -30,6 +30,14 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Added for cluster masters: streaming state kept in RocksDB, off the JVM heap,
+# so per-customer state can outgrow executor memory, with changelog commits.
+# A single machine with small state runs faster on the default in-memory store.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str = "local[*]",
@@ -40,6 +48,8 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    if not master.startswith("local"):
+        conf.update(CLUSTER_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
