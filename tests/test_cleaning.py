@@ -133,3 +133,28 @@ def test_cleaning_plan_has_no_unpartitioned_window(spark):
     # the column statistics arrive as a scalar subquery, not a join or a window
     assert "Subquery" in text
     assert "NestedLoopJoin" not in text
+
+
+def test_name_variants_within_a_product_code(spark):
+    rows = [line(code="A", desc="Red Mug"), line(code="A", desc=" red mug "), line(code="A", desc="red mug"),
+            line(code="B", desc="RED MUG"), line(code=None, desc="Red mug"), line(code="A", desc=None),
+            line(code="B", desc="Blue Mug")]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    got = sorted(tuple(r) for r in P.name_variants(df, "Description", by=("StockCode",)).collect())
+    assert got == [("A", " red mug ", "red mug", 3, 1), ("A", "Red Mug", "red mug", 3, 1), ("A", "red mug", "red mug", 3, 1)]
+
+
+def test_late_arrivals_per_arrival_day(spark):
+    day = dt.datetime(2011, 3, 1)
+    rows = [
+        line(ts=day, recv=day + dt.timedelta(hours=24)),  # exactly the allowance: on time
+        line(ts=day, recv=day + dt.timedelta(hours=24, microseconds=1)),
+        line(ts=day - dt.timedelta(days=3), recv=day + dt.timedelta(hours=23)),
+        line(ts=None, recv=day + dt.timedelta(hours=1)),
+        line(ts=day, recv=None),
+    ]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    got = {r.arrival_day: (r.lines, r.late_lines, r.max_delay_hours) for r in P.late_arrivals(df).collect()}
+    assert got[dt.date(2011, 3, 1)] == (2, 1, 95.0)
+    assert got[dt.date(2011, 3, 2)] == (2, 1, 24 + 1 / 3_600_000_000)
+    assert got[None] == (1, 0, None)

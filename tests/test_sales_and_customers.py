@@ -87,3 +87,22 @@ def test_top_products_plan_is_a_bounded_top_n(spark):
     df = spark.createDataFrame([line(code=str(i)) for i in range(50)], LINE_SCHEMA)
     plan = S.top_products(df, 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_customer_recency_counts_days_to_the_last_invoice_in_the_data(spark):
+    last = dt.datetime(2011, 6, 30, 23, 59)
+    rows = [
+        line(cust="1", ts=dt.datetime(2011, 6, 1, 8)),
+        line(cust="1", ts=dt.datetime(2011, 6, 28, 0, 1)),
+        line(cust="2", ts=last),
+        line(cust=None, ts=dt.datetime(2011, 6, 29, 12)),
+        line(cust="3", ts=None),  # no time: outside any period
+        line(cust="4", ts=dt.datetime(2012, 1, 1)),  # after the period
+    ]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    got = {r.CustomerID: (r.last_invoice_at, r.recency_days) for r in U.customer_recency(df).collect()}
+    assert got == {
+        "1": (dt.datetime(2011, 6, 28, 0, 1), 2),
+        "2": (last, 0),
+        None: (dt.datetime(2011, 6, 29, 12), 1),
+    }

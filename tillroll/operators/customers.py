@@ -71,6 +71,28 @@ def customer_frequency(df: DataFrame, start: str = PERIOD_START, end: str = PERI
     )
 
 
+def customer_recency(df: DataFrame, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
+    """Whole days from each customer's last invoice to the last invoice in
+    the data, within the period: the recency part of segmenting customers by
+    recency, frequency and spend.
+
+    The reference day is the date of the latest invoice among the same rows
+    (a scalar subquery), so recency is measured against the data rather than
+    the clock.  Columns: CustomerID, last_invoice_at, recency_days.
+    """
+    period = filter_period(df, "InvoiceDate", start, end)
+    as_of = period.agg(F.max("InvoiceDate").alias("as_of")).scalar()
+    return (
+        period.groupBy("CustomerID")
+        .agg(F.max("InvoiceDate").alias("last_invoice_at"))
+        .select(
+            "CustomerID",
+            "last_invoice_at",
+            F.datediff(F.to_date(as_of), F.to_date(F.col("last_invoice_at"))).alias("recency_days"),
+        )
+    )
+
+
 def top_customer_by_country(df: DataFrame, min_spend: float = 1000, n: int = 1, geo: str = "Country") -> DataFrame:
     """The biggest spender(s) per country among those above ``min_spend``.
 

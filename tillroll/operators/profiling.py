@@ -123,18 +123,45 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct().orderBy(F.col(col).asc_nulls_first())
 
 
-def name_variants(df: DataFrame, col: str = "Country") -> DataFrame:
+def name_variants(df: DataFrame, col: str = "Country", by: Sequence[str] = ()) -> DataFrame:
     """Exact values whose trimmed, lower-cased form is shared by another value.
 
     Returns each such value with its ``form``, the number of exact
     ``variants`` sharing the form and its own line count.  Only case and
-    outer white space are folded; different words are never matched.
+    outer white space are folded; different words are never matched.  With
+    ``by`` the values are compared within each group of those columns (rows
+    with a NULL group column are left out), e.g. descriptions per product
+    code.  Both steps are grouped aggregates, so a hot value or group is
+    reduced before its shuffle.
     """
+    present = F.col(col).isNotNull()
+    for b in by:
+        present = present & F.col(b).isNotNull()
     per_value = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
+        df.where(present)
+        .groupBy(*by, col)
         .agg(F.count(F.lit(1)).alias("lines"))
         .withColumn("form", F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")))
     )
-    forms = per_value.groupBy("form").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
-    return per_value.join(forms, "form", "inner").select(col, "form", "variants", "lines")
+    forms = per_value.groupBy(*by, "form").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
+    return per_value.join(forms, [*by, "form"], "inner").select(*by, col, "form", "variants", "lines")
+
+
+def late_arrivals(
+    df: DataFrame, event: str = "InvoiceDate", arrival: str = "received_at", allowed_hours: float = 24.0
+) -> DataFrame:
+    """Per arrival day: lines, lines arriving more than ``allowed_hours``
+    after their event time, and the longest delay in hours.
+
+    Sizes the late data that running reports must absorb.  A line without
+    an event time is never late and has no delay; lines without an arrival
+    time form the NULL day.  Columns: arrival_day, lines, late_lines,
+    max_delay_hours.
+    """
+    delay_us = F.timestamp_diff("MICROSECOND", F.col(event), F.col(arrival))
+    limit_us = F.lit(int(round(allowed_hours * 3600 * 1_000_000)))
+    return df.groupBy(F.to_date(F.col(arrival)).alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay_us > limit_us).alias("late_lines"),
+        (F.max(delay_us).cast("double") / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+    )

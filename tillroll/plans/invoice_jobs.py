@@ -132,6 +132,16 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.name_variants(clean_lines(spark, data_dir), "Country")
 
 
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions of one product code that differ only in case or outer blanks."""
+    return P.name_variants(clean_lines(spark, data_dir), "Description", by=("StockCode",))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, loaded lines that arrived more than a day after their invoice time."""
+    return P.late_arrivals(invoice_lines(spark, data_dir))
+
+
 # Sales ----------------------------------------------------------------------------
 
 
@@ -218,6 +228,10 @@ def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.customer_frequency(clean_lines(spark, data_dir))
 
 
+def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.customer_recency(clean_lines(spark, data_dir))
+
+
 def top_customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.top_customer_by_country(clean_lines(spark, data_dir))
 

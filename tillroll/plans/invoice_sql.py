@@ -309,6 +309,30 @@ JOIN (SELECT form, count(*) AS variants FROM (
         FROM clean WHERE Country IS NOT NULL) GROUP BY form HAVING count(*) >= 2) f USING (form)
 """
 
+PRODUCT_NAME_VARIANTS_SQL = CLEANING_STAGES_SQL + r"""
+SELECT v.StockCode, v.Description, v.form, CAST(f.variants AS BIGINT) AS variants, CAST(v.lines AS BIGINT) AS lines
+FROM (SELECT StockCode, Description, lower(regexp_replace(Description, '^\s+|\s+$', '', 'g')) AS form, count(*) AS lines
+      FROM clean WHERE StockCode IS NOT NULL AND Description IS NOT NULL GROUP BY StockCode, Description) v
+JOIN (SELECT StockCode, form, count(*) AS variants FROM (
+        SELECT DISTINCT StockCode, Description, lower(regexp_replace(Description, '^\s+|\s+$', '', 'g')) AS form
+        FROM clean WHERE StockCode IS NOT NULL AND Description IS NOT NULL)
+      GROUP BY StockCode, form HAVING count(*) >= 2) f USING (StockCode, form)
+"""
+
+LATE_LINE_REPORT_SQL = """
+SELECT CAST(received_at AS DATE) AS arrival_day,
+  CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE date_diff('microsecond', InvoiceDate, received_at) > 86400000000) AS BIGINT) AS late_lines,
+  CAST(max(date_diff('microsecond', InvoiceDate, received_at)) AS DOUBLE) / 3600000000.0 AS max_delay_hours
+FROM invoice_lines GROUP BY 1
+"""
+
+CUSTOMER_RECENCY_SQL = CLEANING_STAGES_SQL + """
+SELECT CustomerID, max(InvoiceDate) AS last_invoice_at,
+  CAST(date_diff('day', CAST(max(InvoiceDate) AS DATE), (SELECT CAST(max(InvoiceDate) AS DATE) FROM period)) AS INTEGER) AS recency_days
+FROM period GROUP BY CustomerID
+"""
+
 INVOICE_QUERIES = {
     "invoice_row_count": INVOICE_ROW_COUNT_SQL,
     "invoice_missing_counts": INVOICE_MISSING_COUNTS_SQL,
@@ -355,4 +379,7 @@ INVOICE_QUERIES = {
     "customer_behaviour_profile": CUSTOMER_BEHAVIOUR_PROFILE_SQL,
     "segment_mix_by_country": SEGMENT_MIX_BY_COUNTRY_SQL,
     "country_name_variants": COUNTRY_NAME_VARIANTS_SQL,
+    "product_name_variants": PRODUCT_NAME_VARIANTS_SQL,
+    "late_line_report": LATE_LINE_REPORT_SQL,
+    "customer_recency": CUSTOMER_RECENCY_SQL,
 }
