@@ -153,14 +153,14 @@ def movie_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded films -> full pair table (written) -> strong pairs ranked.
 
     The two missing-value profiles and the full pair table are written to
-    the work folder as the job's reports.
+    the work folder as the job's reports; the encoded films are the shared
+    table written once per input.
     """
     raw = movie_titles(spark, data_dir)
     work = new_work_path(spark, "movie_correlation_report")
     write_table(P.missing_percent(raw).coalesce(1), f"{work}/missing_before")
     write_table(P.missing_percent(E.impute_mean(raw, MONEY)).coalesce(1), f"{work}/missing_after")
-    write_encoded(prepare_films(raw), f"{work}/encoded")
-    encoded = spark.read.parquet(f"{work}/encoded/films")
+    encoded = encoded_films(spark, data_dir)
     pairs = materialize(R.corr_pairs(encoded, _features(encoded)).coalesce(1), f"{work}/pairs")
     return R.corr_pairs_sorted(R.strong_correlations(pairs))
 
