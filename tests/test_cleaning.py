@@ -158,3 +158,11 @@ def test_late_arrivals_per_arrival_day(spark):
     assert got[dt.date(2011, 3, 1)] == (2, 1, 95.0)
     assert got[dt.date(2011, 3, 2)] == (2, 1, 24 + 1 / 3_600_000_000)
     assert got[None] == (1, 0, None)
+
+
+def test_number_duplicates_plan_splits_keys_by_range(spark):
+    df = spark.createDataFrame([line(qty=q) for q in range(20)], LINE_SCHEMA)
+    plan = C.number_duplicates(df)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan
+    # no window hands a whole duplicate key to one task
+    assert "row_number()" not in plan
