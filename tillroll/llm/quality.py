@@ -128,7 +128,8 @@ def with_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THR
     null ids in it change nothing.
     """
     good = trusted_ids.select(F.col("doc_id").alias("_trusted")).where("_trusted IS NOT NULL").distinct()
-    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_trusted"), "left")
+    # Labels grow with the documents, so they are joined alike at every size.
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("_trusted"), "left")
     log_ratio = fit_log_ratio(marked, F.col("_trusted").isNotNull())
     return docs.withColumn("quality", quality_of(F.col("text"), log_ratio, threshold))
 
