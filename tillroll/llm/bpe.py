@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +57,8 @@ class Merges:
         at = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[at] == wanted, self.merged[at], NONE)
 
-    def replay(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The ids of each (non-empty) piece."""
+    def replay(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each (non-empty) piece, as 32-bit numbers."""
         if not pieces:
             return []
         token = self.of_byte[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
@@ -82,19 +82,21 @@ class Merges:
             order = np.argsort(found, kind="stable")
             at, found = at[order], found[order]
             cuts = np.flatnonzero(np.diff(found)) + 1
-            for r, some in zip(found[np.append(0, cuts)].tolist() if len(found) else (), np.split(at, cuts)):
+            edges = [0, *cuts.tolist(), len(found)]
+            for r, start, end in zip(found[edges[:-1]].tolist() if len(found) else (), edges, edges[1:]):
                 if r not in index:
                     index[r] = []
                     heapq.heappush(queue, r)
-                index[r].append(some)
+                index[r].append(at[start:end])
 
         file(np.arange(n))
         while queue:
             r = heapq.heappop(queue)
             listed = index.pop(r)
-            at = np.unique(np.concatenate(listed) if len(listed) > 1 else listed[0])
-            at = at[rank[at] == r]
-            first = np.append(True, piece[at[1:]] != piece[at[:-1]])[: len(at)]
+            at = np.concatenate(listed)
+            at = np.sort(at[rank[at] == r])
+            first = np.ones(len(at), dtype=bool)
+            first[1:] = piece[at[1:]] != piece[at[:-1]]
             if not first.all():  # only the leftmost of a piece is next; the others wait
                 index[r] = [at[~first]]
                 heapq.heappush(queue, r)
@@ -108,7 +110,9 @@ class Merges:
             touched = np.concatenate([at, before[at]])
             file(touched[touched < n])
         left = np.flatnonzero(alive[:n])
-        return np.split(token[left], np.searchsorted(left, ends)[:-1])
+        ids = token[left].astype(np.int32).tobytes()
+        edges = (4 * np.searchsorted(left, ends)).tolist()
+        return [ids[start:end] for start, end in zip([0, *edges], edges)]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit numbers."""
@@ -117,7 +121,7 @@ class Merges:
             words.update(keys_of(text))
         parts = {key: [p.encode() for p in self.split.findall(spelled(key))] for key in words}
         pieces = list(set().union(*parts.values()))
-        ids = {p: x.astype(np.int32).tobytes() for p, x in zip(pieces, self.replay(pieces))}
+        ids = dict(zip(pieces, self.replay(pieces)))
         known = {key: b"".join([ids[p] for p in found]) for key, found in parts.items()}
         for text in texts:
             yield np.frombuffer(b"".join(map(known.__getitem__, keys_of(text))), dtype=np.int32)
@@ -135,9 +139,11 @@ def merges_for(vocabulary: bytes) -> Merges:
 def token_ids(text: Column, vocabulary: bytes) -> Column:
     """The ids of each text as an array."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(merges_for(vocabulary).encode([x or "" for x in texts])), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        rows = list(merges_for(vocabulary).encode([x or "" for x in texts.to_pylist()]))
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
 
     return encode(text)
 
@@ -145,10 +151,10 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
 def decoded(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that arrays of ids stand for; empty for null."""
 
-    @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
         merges = merges_for(vocabulary)
-        return pd.Series([b"" if x is None else merges.decode(np.asarray(x)) for x in rows], dtype=object)
+        return pa.array([merges.decode(x.values.to_numpy()) if x.is_valid else b"" for x in rows], pa.binary())
 
     return decode(ids)
 

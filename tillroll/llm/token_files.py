@@ -35,7 +35,7 @@ from tillroll.session import new_work_path
 from tillroll.sources.tables import write_table
 
 END = 0
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 DECODED_TOGETHER = 500
 BLOCK = "shard int, doc_id long, bits binary, checkpoints array<long>, n_tokens long, before long"
 
