@@ -113,10 +113,11 @@ def copies(rate: Column, doc_id: Column) -> Column:
 
 def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] | None = None, least_rate: float = 1.0) -> DataFrame:
     """``docs`` with every row repeated as often as its rate asks for."""
-    found = rates(docs, labelled, targets, least_rate).select(F.col("doc_id").alias("_id"), F.col("rate").alias("_rate"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
-    times = copies(F.coalesce("_rate", F.lit(least_rate)), docs["doc_id"])
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*[docs[c] for c in docs.columns])
+    found = rates(docs, labelled, targets, least_rate).select(F.col("doc_id").alias("id"), "rate")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left")
+    times = copies(F.coalesce(found["rate"], F.lit(least_rate)), docs["doc_id"])
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return joined.select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,12 +76,13 @@ def fit_log_ratio(docs: DataFrame, trusted: Column, buckets: int = BUCKETS) -> n
         .agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
         .toPandas()
     )
-    corpus, target = np.ones(buckets), np.ones(buckets)
-    corpus[rows["bucket"]] += rows["corpus"]
-    target[rows["bucket"]] += rows["target"]
-    if not rows["target"].sum():
-        return np.zeros(buckets)
-    return np.log(target / target.sum()) - np.log(corpus / corpus.sum())
+    corpus, target = np.zeros(buckets), np.zeros(buckets)
+    corpus[rows["bucket"]], target[rows["bucket"]] = rows["corpus"], rows["target"]
+    if not target.any():
+        return target
+    # One n-gram more on both sides: buckets that are rarely seen say little.
+    expected = corpus * (target.sum() / corpus.sum())
+    return np.log((target + 1) / (expected + 1))
 
 
 def base_counts(text: str | None) -> tuple[int, int, int, int, int]:

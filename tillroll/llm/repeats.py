@@ -129,9 +129,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         names = [x.split()[0] for x in kind.split(", ")]
         return pd.DataFrame([cut(x, w) for x, w in zip(texts, windows)], columns=names)
 
-    found = repeated_windows(docs, length).select(F.col("doc_id").alias("_id"), F.col("windows").alias("_windows"))
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("repeats", apply("text", "_windows")).select(*[docs[c] for c in docs.columns], "repeats")
+    found = repeated_windows(docs, length)
+    joined = docs.join(found, docs["doc_id"] == found["doc_id"], "left")
+    others = [docs[c] for c in docs.columns if c != "repeats"]
+    return joined.select(*others, apply(docs["text"], found["windows"]).alias("repeats"))
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import new_work_path
@@ -190,21 +190,21 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
             rows = {(t, f"{k}:{e}") for t, x in zip(frame["text_key"], frame["text"]) for _, _, k, e in mentions(x)}
             yield pd.DataFrame(sorted(rows), columns=["text_key", "entity"]).astype({"text_key": "int64", "entity": "str"})
 
-    text_key = F.xxhash64("text")
-    found = docs.where("text IS NOT NULL").select(text_key.alias("text_key"), "text").mapInPandas(find, "text_key long, entity string")
+    found = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text").mapInPandas(find, "text_key long, entity string")
     found = materialize(found, new_work_path(docs.sparkSession, "mentions"))
     moved = found.distinct().join(clashes(found, key), "entity").groupBy("text_key")
-    moved = moved.agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts"))
-    moved = materialize(moved, new_work_path(docs.sparkSession, "attempts"))
+    moved = moved.agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts"))
+    moved = materialize(moved.withColumnRenamed("text_key", "key"), new_work_path(docs.sparkSession, "attempts"))
 
     @F.pandas_udf("text string, n long")
     def rewrite(texts: pd.Series, attempts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([replace(x, key, dict(a or {})) for x, a in zip(texts, attempts)], columns=["text", "n"])
 
-    joined = docs.join(moved.withColumnRenamed("text_key", "_key"), text_key == F.col("_key"), "left")
-    joined = joined.withColumn("_new", rewrite("text", "_attempts"))
-    columns: list[Column] = [F.col("_new.text").alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_replaced"]
-    return joined.select(*columns, F.col("_new.n").alias("n_replaced"))
+    joined = docs.join(moved, F.xxhash64(docs["text"]) == moved["key"], "left")
+    row = F.struct(*[docs[c] for c in docs.columns])
+    renewed = joined.select(row.alias("row"), rewrite(docs["text"], moved["attempts"]).alias("new"))
+    columns = [F.col("new.text" if c == "text" else f"row.{c}") for c in docs.columns if c != "n_replaced"]
+    return renewed.select(*columns, F.col("new.n").alias("n_replaced"))
 
 
 def surrogate_report(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
