@@ -160,9 +160,11 @@ def test_late_arrivals_per_arrival_day(spark):
     assert got[None] == (1, 0, None)
 
 
-def test_number_duplicates_plan_splits_keys_by_range(spark):
+def test_number_duplicates_spreads_one_key_over_tasks(spark):
     df = spark.createDataFrame([line(qty=q) for q in range(20)], LINE_SCHEMA)
-    plan = C.number_duplicates(df)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    numbered = C.number_duplicates(df)
+    # each task that held rows of the only key has written a file of its own
+    assert len(numbered.inputFiles()) > 1
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
     # no window hands a whole duplicate key to one task
     assert "row_number()" not in plan

@@ -29,6 +29,8 @@ BAD = [
     "536375,22919,RED BOX,2,2011-02-03 10:00:00,1.25,13047,United Kingdom,EXTRA",
     "536376,22920,RED BOX,,2011-02-03 10:00:00,1.25,13047,United Kingdom",
     "536377,22921,RED BOX,99999999999,2011-02-03 10:00:00,1.25,13047,United Kingdom",
+    "536379,22923,RED BOX,2,2011-02-03 10:00:60,1.25,13047,United Kingdom",
+    "536380,22924,RED BOX,2,2011-02-03 10:00:00,1.00000000001,13047,United Kingdom",
     '536378,22922,"UNCLOSED BOX,2,2011-02-03 10:00:00,1.25,13047,United Kingdom',
 ]
 

@@ -21,8 +21,11 @@ HLL_LG_K = 14  # 2^14 buckets: relative standard error about 0.8%
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values (an aggregate)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    """Estimated number of distinct non-NULL values (an aggregate).
+
+    Sketches skip empty strings, so every value gets a character before it.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k))
 
 
 def approx_count_distinct(df: DataFrame, col: str, name: str, by: Sequence[str] = (), lg_k: int = HLL_LG_K) -> DataFrame:

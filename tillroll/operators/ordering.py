@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import new_work_path
+from tillroll.sources.tables import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -21,17 +24,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add the 1-based position of each row under ``order``.
 
     ``order`` should be total (end with a unique column); rows tied under it
-    receive consecutive positions in unspecified order.  The range shuffle
-    uses a fixed partition count so both uses of it (sizes and rows) see the
-    same partitions.
+    receive consecutive positions in unspecified order.  The partitioned rows
+    are written once, since a second range shuffle draws its own sample and
+    may cut the data elsewhere; sizes and rows are both read from that table.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
-    )
+    index_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_local": index_in_partition})
+    tagged = materialize(tagged, new_work_path(spark, "positions"))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded table, safe to number in one task.
     offsets = sizes.select(
@@ -39,14 +41,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     out = tagged.join(F.broadcast(offsets), "_pid", "inner")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint")).drop(
-        "_mid", "_pid", "_local", "_offset"
-    )
-
-
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Full sort (range-partitioned, then sorted within partitions)."""
-    return df.orderBy(*order)
+    position = (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint")
+    return out.withColumn(name, position).drop("_pid", "_local", "_offset")
 
 
 def head_rows(df: DataFrame, order: Sequence[Column], n: int = 5, name: str | None = "position") -> DataFrame:

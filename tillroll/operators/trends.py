@@ -107,15 +107,18 @@ def trend_band(df: DataFrame, x: str, y: str, points: int = 100, z: float = Z_95
     )
 
 
-def poisson_weight(u: Column, max_k: int = 16) -> Column:
+def poisson_weight(u: Column) -> Column:
     """Poisson(1) draw from a uniform ``u`` by inverting the distribution
-    function; the thresholds are e^-1 * sum(1/i!) for i <= k."""
-    expr = None
-    cumulative = 0.0
-    for k in range(max_k):
-        cumulative += math.exp(-1.0) / math.factorial(k)
-        expr = F.when(u < F.lit(cumulative), F.lit(k)) if expr is None else expr.when(u < F.lit(cumulative), F.lit(k))
-    return expr.otherwise(F.lit(max_k))
+    function; the thresholds are e^-1 * sum(1/i!) for i <= k, as far as
+    double precision tells them apart."""
+    thresholds, cumulative = [], math.exp(-1.0)
+    while not thresholds or cumulative > thresholds[-1]:
+        thresholds.append(cumulative)
+        cumulative += math.exp(-1.0) / math.factorial(len(thresholds))
+    expr = F.when(u < F.lit(thresholds[0]), F.lit(0))
+    for k, threshold in enumerate(thresholds[1:], 1):
+        expr = expr.when(u < F.lit(threshold), F.lit(k))
+    return expr.otherwise(F.lit(len(thresholds)))
 
 
 def bootstrap_uniform(row_id: Column, replicate: Column, seed: int) -> Column:

@@ -3,8 +3,8 @@
 Several jobs start from the same derived table (clean invoice lines,
 encoded films).  Writing it once under the checkpoint folder and letting
 every job scan it cuts the lineage and avoids recomputing shuffles.  The
-input is identified by its file list: Parquet files are immutable, so new
-data means new files and a new derived table.
+input is identified by its files with their sizes and times, so a file that
+is replaced in place means a new derived table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_root
 
@@ -23,9 +24,12 @@ _LOCK = threading.Lock()
 
 
 def snapshot_id(df: DataFrame) -> str:
-    """A short fingerprint of the files ``df`` reads."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    """A short fingerprint of the files that the scan ``df`` reads: their
+    paths, sizes and modification times, summed up by Spark."""
+    file = [f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]
+    one_each = df.select(*file).distinct()
+    state = one_each.agg(F.count("*"), F.sum(F.xxhash64(*one_each.columns).cast("decimal(20,0)"))).first()
+    return hashlib.sha256(f"{df.schema.json()}{tuple(state)}".encode()).hexdigest()[:16]
 
 
 def derived_path(spark: SparkSession, name: str, source: DataFrame, build: Callable[[str], None], variant: str = "") -> str:

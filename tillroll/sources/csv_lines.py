@@ -80,12 +80,12 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     spans = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
     parts = [F.substring(date_text, start, length).try_cast("int") for start, length in spans]
     invoice_date = F.when(
-        date_text.rlike(_DATETIME),
+        date_text.rlike(_DATETIME) & (parts[5] < 60),
         F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], parts[5].cast("decimal(8,6)")),
     )
-    exact_price = price_text.try_cast("decimal(38,10)")
+    needs_rounding = price_text.rlike(r"\.\d\d0*[1-9]")
     unit_price = F.when(
-        price_text.rlike(_DECIMAL) & (price_text.try_cast("decimal(8,2)") == exact_price),
+        price_text.rlike(_DECIMAL) & ~needs_rounding,
         price_text.try_cast("decimal(8,2)"),
     )
 

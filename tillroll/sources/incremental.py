@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,15 @@ class FeedTable:
     # Reading ---------------------------------------------------------------------
 
     def _exists(self, sub: str) -> bool:
+        """Whether ``sub`` holds data.  Any other failure to read it stops the
+        load: taken for an empty ledger, it would load every file again."""
         try:
             self.spark.read.parquet(f"{self.path}/{sub}").schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def ledger(self) -> DataFrame:
         """(file_name, batch) for every committed file."""
