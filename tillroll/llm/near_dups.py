@@ -11,10 +11,13 @@ what links connect is one component, of which one document stays.
 2. Equal sets form a class with one representative; only these go on.
 3. Eight registers make a band, and texts that share one of 32 bands are
    candidates.  At similarity 0.85 a pair is missed 4 times in 100,000.
-4. In each band bucket every text is first compared with the bucket's
-   smallest id only.  That joins most of a large group in as many
-   comparisons as it has members.  Pairs of a bucket that are still in
-   different components are then all compared, so no candidate is left out.
+4. Every text is first compared with the centre of each of its band buckets,
+   the text that meets most others.  That joins most of a large group in as
+   many comparisons as it has members.  Of the others, two that have the same
+   centre and are not linked with it can only be linked with each other if
+   they differ from it in the same shingles, so they are looked up by these
+   differences; a bucket's texts with different centres are all compared.
+   No candidate is left out, and edited copies are not paired with each other.
 5. Registers give an estimate of the similarity, corrected for registers
    that agree by chance; pairs that it rules out by five standard errors are
    dropped.  The full shingle sets decide on the others.
@@ -176,16 +179,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     one_each = save(one_each, "representatives")
 
     keyed = one_each.select("doc_id", F.explode(band_keys("registers")).alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    members = save(keyed.join(shared.where("low < high"), "bucket").select("bucket", "doc_id", "low"), "buckets")
-    met = members.select("doc_id").distinct()
-    sets = save(docs.join(met, "doc_id").select("doc_id", _set_bytes("text").alias("hashes")), "shingles")
-
-    star = members.where("low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
+    shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = save(keyed.join(shared, "bucket"), "buckets")
+    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("centre"))
+    members = save(members.join(centres, "bucket").select("bucket", "doc_id", "centre"), "buckets")
+    nearest = save(members.groupBy("doc_id").agg(F.max("centre").alias("centre")).select("doc_id", F.col("centre.doc_id").alias("centre")), "centres")
+    # The centre of a text's centre: edited copies that meet only other copies get the same one.
+    above = nearest.select(F.col("doc_id").alias("_id"), F.col("centre").alias("_above"))
+    nearest = save(nearest.join(above, F.col("centre") == F.col("_id")).select("doc_id", F.col("_above").alias("centre")), "centres")
+    sets = save(docs.join(nearest.select("doc_id"), "doc_id").select("doc_id", _set_bytes("text").alias("hashes")), "shingles")
+
+    star = members.select("doc_id", F.col("centre.doc_id").alias("centre")).union(nearest).where("doc_id <> centre")
+    star = star.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     links = save(_confirm(star, one_each, sets, percent), "links")
-    found = components(links)
-    rest = _apart(members, found).join(star, ["a", "b"], "left_anti")
-    more = save(_confirm(rest, one_each, sets, percent), "links")
+    known = save(_with_components(nearest, components(links)), "groups")
+    rest = _alike_apart_from_centre(known, sets, percent).union(_of_different_centres(members, known))
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    more = save(_confirm(rest.join(star, ["a", "b"], "left_anti"), one_each, sets, percent), "links")
     found = components(links.union(more))
 
     named = classes.join(found, F.col("first") == F.col("node"), "left").select(
@@ -198,21 +209,76 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but not yet a component.
+def _with_components(nearest: DataFrame, found: DataFrame) -> DataFrame:
+    """(doc_id, centre, component, outside): whether links have not yet joined
+    a text with its centre."""
+    own = found.select(F.col("node").alias("doc_id"), "component")
+    main = found.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    joined = nearest.join(own, "doc_id", "left").join(main, "centre", "left")
+    component = F.coalesce("component", "doc_id")
+    return joined.select("doc_id", "centre", component.alias("component"), (component != F.coalesce("main", "centre")).alias("outside"))
+
+
+def _differences(percent: int) -> Column:
+    """The shingles in which a text and its centre differ, and how many of the
+    first of them have to be looked up.
 
-    The members outside a bucket's main component are paired with the rest of
-    it; members of the main one are never paired with each other.
+    Let a text x not be linked with the centre, and y add A shingles to the
+    centre's and lack R of them.  Counting common and all shingles of x and y
+    shows that they can only be linked if x shares more than
+    (100 R + percent A) / (100 + percent) of y's differences.  Any choice of
+    y's differences that leaves out fewer than that therefore meets those of
+    x.  Added shingles are rarer than missing ones, so they come first.
     """
-    known = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    known = materialize(known, new_work_path(members.sparkSession, "buckets"))
-    main = known.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-    mixed = known.join(main.where("main < other"), "bucket")
-    minor = mixed.where("component <> main").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    pairs = minor.join(mixed, "bucket").where("component <> of_b AND (component = main OR doc_id < b)")
-    return pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+
+    @F.pandas_udf("shingles array<long>, n_first int")
+    def differ(texts: pd.Series, centres: pd.Series, outside: pd.Series) -> pd.DataFrame:
+        rows = []
+        for x, y, every in zip(texts, centres, outside):
+            own, main = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            added, lacking = np.setdiff1d(own, main, True), np.setdiff1d(main, own, True)
+            both = np.concatenate([added, lacking]).view(np.int64)
+            n_first = len(both) - (100 * len(lacking) + percent * len(added)) // (100 + percent)
+            rows.append((both if every else both[:n_first], n_first))
+        return pd.DataFrame(rows, columns=["shingles", "n_first"])
+
+    return differ("hashes", "centre_hashes", "outside")
+
+
+def _alike_apart_from_centre(known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components with the same centre that may be linked."""
+    spark = known.sparkSession
+    open_groups = known.groupBy("centre").agg(F.count_if("outside").alias("n"), F.count("*").alias("size")).where("n > 0 AND size > 1")
+    compared = known.join(open_groups.select("centre"), "centre", "left_semi").where("doc_id <> centre").join(sets, "doc_id")
+    compared = compared.join(sets.select(F.col("doc_id").alias("centre"), F.col("hashes").alias("centre_hashes")), "centre")
+    found = compared.select("doc_id", "centre", "component", "outside", _differences(percent).alias("d"))
+    rows = found.select("*", F.posexplode("d.shingles").alias("at", "shingle"))
+    rows = rows.select("doc_id", "component", "outside", (F.col("at") < F.col("d.n_first")).alias("first"), F.xxhash64("centre", "shingle").alias("key"))
+    rows = _with_main(materialize(rows, new_work_path(spark, "differences")), "key", "component")
+    rows = materialize(rows, new_work_path(spark, "differences"))
+    outside = rows.where("outside").select("key", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), "minor")
+    first = rows.where("first").select("key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("minor").alias("minor_b"))
+    pairs = outside.where("minor").join(first, "key").union(outside.where("NOT minor").join(first.where("minor_b"), "key"))
+    return pairs.where("of_a <> of_b").select("a", "b")
+
+
+def _of_different_centres(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components and centres that share a bucket."""
+    rows = members.select("bucket", "doc_id").join(known.select("doc_id", "centre", "component"), "doc_id")
+    rows = materialize(_with_main(rows, "bucket", "centre"), new_work_path(known.sparkSession, "buckets"))
+    minor = rows.where("minor").select("bucket", F.col("doc_id").alias("a"), F.col("centre").alias("centre_a"), F.col("component").alias("of_a"))
+    pairs = minor.join(rows, "bucket").where("centre <> centre_a AND component <> of_a AND (NOT minor OR doc_id < a)")
+    return pairs.select("a", F.col("doc_id").alias("b"))
+
+
+def _with_main(rows: DataFrame, key: str, group: str) -> DataFrame:
+    """The rows of each ``key`` with more than one ``group``, and whether they
+    are ``minor``: outside its most frequent group, which need not be paired
+    with itself."""
+    counts = rows.groupBy(key, group).count().groupBy(key)
+    main = counts.agg(F.max(F.struct("count", group)).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    joined = rows.join(main.select(key, F.col(f"main.{group}").alias("main")), key)
+    return joined.withColumn("minor", F.col(group) != F.col("main")).drop("main")
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
