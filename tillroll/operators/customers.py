@@ -93,6 +93,26 @@ def customer_recency(df: DataFrame, start: str = PERIOD_START, end: str = PERIOD
     )
 
 
+def customer_retention(df: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month buy again later.
+
+    A cohort is the customers whose earliest invoice falls in one calendar
+    month; any line counts as a purchase, cancellations included.  Lines
+    without a customer id or time are left out.  Columns: cohort_month,
+    months_later, cohort_size, active_customers, retention.
+    """
+    dated = df.where("CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL")
+    months = dated.select("CustomerID", F.trunc("InvoiceDate", "month").alias("month")).distinct()
+    first = months.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    later = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = months.join(first, "CustomerID").groupBy("cohort_month", later.cast("int").alias("months_later"))
+    # Every customer is active in its first month, so that row has the cohort's size.
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_later"))
+    return active.agg(F.count("*").alias("active_customers")).select(
+        "cohort_month", "months_later", size.alias("cohort_size"), "active_customers", (F.col("active_customers") / size).alias("retention")
+    )
+
+
 def top_customer_by_country(df: DataFrame, min_spend: float = 1000, n: int = 1, geo: str = "Country") -> DataFrame:
     """The biggest spender(s) per country among those above ``min_spend``.
 

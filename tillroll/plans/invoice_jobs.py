@@ -232,6 +232,10 @@ def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.customer_recency(clean_lines(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.customer_retention(clean_lines(spark, data_dir))
+
+
 def top_customer_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.top_customer_by_country(clean_lines(spark, data_dir))
 

@@ -333,6 +333,18 @@ SELECT CustomerID, max(InvoiceDate) AS last_invoice_at,
 FROM period GROUP BY CustomerID
 """
 
+CUSTOMER_RETENTION_SQL = CLEANING_STAGES_SQL + """
+, cohorts AS (
+  SELECT CustomerID, InvoiceDate, min(InvoiceDate) OVER (PARTITION BY CustomerID) AS first_at
+  FROM clean WHERE CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL
+), sizes AS (
+  SELECT date_trunc('month', first_at) AS cohort, count(DISTINCT CustomerID) AS n FROM cohorts GROUP BY 1
+)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, InvoiceDate) AS INTEGER) AS months_later,
+  n AS cohort_size, count(DISTINCT CustomerID) AS active_customers, count(DISTINCT CustomerID) / n AS retention
+FROM cohorts JOIN sizes ON date_trunc('month', first_at) = cohort GROUP BY 1, 2, 3
+"""
+
 INVOICE_QUERIES = {
     "invoice_row_count": INVOICE_ROW_COUNT_SQL,
     "invoice_missing_counts": INVOICE_MISSING_COUNTS_SQL,
@@ -382,4 +394,5 @@ INVOICE_QUERIES = {
     "product_name_variants": PRODUCT_NAME_VARIANTS_SQL,
     "late_line_report": LATE_LINE_REPORT_SQL,
     "customer_recency": CUSTOMER_RECENCY_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
 }
