@@ -10,6 +10,7 @@ from tillroll.operators.ordering import with_position
 from tillroll.plans import invoice_jobs
 from tillroll.sources.csv_lines import parse_invoice_lines
 from tillroll.sources.incremental import FeedTable
+from tillroll.sources.tables import read_by_month, save_by_month
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
@@ -50,3 +51,18 @@ def test_an_unreadable_ledger_stops_the_load(spark, tmp_path):
     (tmp_path / "ledger" / "part-0.parquet").write_bytes(b"not a Parquet file")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.ledger()
+
+
+def test_rows_without_a_time_are_spread_over_tasks(spark, tmp_path):
+    dated = F.when(F.col("id") % 10 == 0, F.expr("timestamp_ntz'2011-03-05 10:00:00'"))
+    rows = spark.range(20_000).withColumn("InvoiceDate", dated)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = save_by_month(rows, str(tmp_path / "saved"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert back.dtypes == rows.dtypes and back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    stored = read_by_month(spark, str(tmp_path / "saved"))
+    assert stored.where("year IS NULL").select(F.input_file_name()).distinct().count() > 3
+    march = stored.where("year = 2011 AND month = 3")
+    assert march.count() == 2_000 and march.where("id % 10 <> 0").isEmpty()

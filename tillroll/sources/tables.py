@@ -44,8 +44,9 @@ def save_by_month(df: DataFrame, path: str, ts_col: str = "InvoiceDate") -> Data
     staged = df.withColumn("year", F.year(ts_col)).withColumn("month", F.month(ts_col))
     # Range-partition on (year, month, time): each task holds one or two
     # months, so it writes few files, and a busy month is spread over several
-    # tasks instead of landing in one.
-    staged = staged.repartitionByRange("year", "month", ts_col)
+    # tasks instead of landing in one.  The hash does the same for rows that
+    # share a time or have none.
+    staged = staged.repartitionByRange("year", "month", ts_col, F.xxhash64(*cols))
     write_table(staged, path, partition_by=("year", "month"))
     return read_by_month(df.sparkSession, path).select(*cols)
 
