@@ -45,7 +45,8 @@ BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that registers of different hashes agree
-PROBES = 40
+# Where an empty register looks for a filled one, in an order of its own.
+LENDERS = np.argsort(mix(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -75,14 +76,13 @@ def registers_of(sets: list[np.ndarray]) -> np.ndarray:
 
 def _borrow(registers: np.ndarray, filled: np.ndarray) -> np.ndarray:
     row, at = np.nonzero(~filled & filled.any(axis=1)[:, None])
-    for probe in range(1, PROBES + 1):
+    for lenders in LENDERS.T:
         if not len(row):
-            return registers
-        other = (mix((at + probe * REGISTERS).astype(np.uint64)) % np.uint64(REGISTERS)).astype(np.int64)
+            break
+        other = lenders[at]
         found = filled[row, other]
         registers[row[found], at[found]] = registers[row[found], other[found]]
         row, at = row[~found], at[~found]
-    registers[row, at] = registers[row, filled[row].argmax(axis=1)]
     return registers
 
 
