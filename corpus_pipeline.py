@@ -22,6 +22,7 @@ from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
 
 KEY = b"replace this key"
+ALIKE = 80  # hundredths of similarity from which documents are near duplicates
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without_near_duplicates(docs).select(*docs.columns)
+    return without_near_duplicates(docs, ALIKE).select(*docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

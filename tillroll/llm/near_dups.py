@@ -9,8 +9,9 @@ what links connect is one component, of which one document stays.
    bits are kept.  Empty buckets borrow from others, in an order that is the
    same for all texts, so short texts compare as well as long ones.
 2. Equal sets form a class with one representative; only these go on.
-3. Eight registers make a band, and texts that share one of 32 bands are
-   candidates.  At similarity 0.85 a pair is missed 4 times in 100,000.
+3. Registers are grouped in bands, and texts that share a band are candidates.
+   Bands are as long as the threshold allows: at 0.85, 32 bands of 8 registers
+   miss 4 pairs in 100,000; at 0.8, 42 bands of 6 miss 3 in a million.
 4. Every text is first compared with the centre of each of its band buckets,
    the text that meets most others.  That joins most of a large group in as
    many comparisons as it has members.  Of the others, two that have the same
@@ -41,8 +42,8 @@ from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
 
 SHINGLE = 5
-BANDS, ROWS = 32, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 256
+MISSED = 1e-4  # most pairs at the threshold that may share no band
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that registers of different hashes agree
 # Where an empty register looks for a filled one, in an order of its own.
@@ -99,16 +100,29 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), sketch("text").alias("s")).select("doc_id", "s.*")
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def band_keys(registers: pd.Series) -> pd.Series:
-    """A 64-bit key for each band of a sketch."""
-    if not len(registers):
-        return pd.Series([], dtype=object)
-    words = np.frombuffer(b"".join(registers), dtype=np.uint64).reshape(len(registers), BANDS, -1)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), words.shape[:2])
-    for k in range(words.shape[2]):
-        keys = mix(keys ^ words[:, :, k])
-    return pd.Series(list(keys.view(np.int64)))
+def band_rows(percent: int) -> int:
+    """The most registers a band can have, with pairs at ``percent``
+    hundredths of similarity missed no more often than ``MISSED``."""
+    fits = [n for n in range(1, REGISTERS + 1) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED]
+    return max(fits, default=1)
+
+
+def _band_keys(rows: int) -> Column:
+    """A 64-bit key for each band of ``rows`` registers of a sketch."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def key(registers: pd.Series) -> pd.Series:
+        if not len(registers):
+            return pd.Series([], dtype=object)
+        bands = REGISTERS // rows
+        every = np.frombuffer(b"".join(registers), dtype=np.uint16).reshape(len(registers), REGISTERS)
+        parts = every[:, : bands * rows].reshape(len(registers), bands, rows).astype(np.uint64)
+        keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
+        for k in range(rows):
+            keys = mix(keys ^ parts[:, :, k])
+        return pd.Series(list(keys.view(np.int64)))
+
+    return key("registers")
 
 
 def _may_reach(threshold: float) -> Column:
@@ -178,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     one_each = every.join(first, "doc_id").where("set_key = _key").select("doc_id", "n_shingles", "registers")
     one_each = save(one_each, "representatives")
 
-    keyed = one_each.select("doc_id", F.explode(band_keys("registers")).alias("bucket"))
+    keyed = one_each.select("doc_id", F.explode(_band_keys(band_rows(percent))).alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = save(keyed.join(shared, "bucket"), "buckets")
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
