@@ -5,8 +5,8 @@ ones, long runs of a character class (hexadecimal digits; base64 characters)
 are candidates: a window slides over each, the counts of its characters are
 updated by the one that enters and the one that leaves, and where the Shannon
 entropy of a window reaches the class's threshold, the run from the first to
-the last such window is reported.  Candidates on the allow list, and those
-that touch a match of a known form, are not.
+the last such window is reported.  Matches of a known form and of the allow
+list are cut out first; what is left of a run on either side is rated alone.
 
 Positions are code points, the end exclusive.  A null text counts as empty.
 """
@@ -14,7 +14,7 @@ Positions are code points, the end exclusive.  A null text counts as empty.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,9 +34,15 @@ FORMS = (
 WINDOW = 20
 # Character class and the bits per character from which a window is suspect.
 CLASSES = (("[0-9A-Fa-f]", 3.0), ("[A-Za-z0-9+/_-]", 3.75))
-# Regular strings that are not secrets: placeholders, runs of one character,
-# alphabets and counting digits.
-ALLOWED = ("(?i)example|sample|placeholder|dummy|your[_-]?(key|token)", r"(.)\1{7}", "(?i)abcdefgh|01234567|qwertyui")
+# Regular strings that are not secrets: placeholders with the word joined to
+# them, runs of one character, alphabets and counting digits, and the secret key
+# that manuals print.
+ALLOWED = (
+    "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    "(?i)(example|sample|placeholder|dummy|your[_-]?(key|token))([_-]?[a-z0-9]+)?",
+    r"(.)\1{7,}",
+    "(?i)abcdefgh(ijklmnopqrstuvwxyz)?|01234567(89)?|qwertyui(opasdfghjklzxcvbnm)?",
+)
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -102,24 +108,57 @@ def _irregular(value: Column, threshold: float, window: int = WINDOW) -> Column:
     return F.aggregate(steps, first, step, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without(value: Column, pattern: str) -> Column:
+    """``value`` with spaces in place of all matches."""
+
+    def blanked(v: Column) -> Column:
+        blanks = F.transform(F.regexp_extract_all(v, F.lit(pattern), F.lit(0)), lambda m: F.repeat(F.lit(" "), F.length(m)))
+        parts = F.zip_with(F.split(v, pattern, -1), blanks, lambda gap, blank: F.concat(gap, F.coalesce(blank, F.lit(""))))
+        return F.when(F.regexp_like(v, F.lit(pattern)), F.array_join(parts, "")).otherwise(v)
+
+    return _once(value, blanked)
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, which are in order of start."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        end = F.greatest(done["at"], span["end"])
+        blank = F.repeat(F.lit(" "), end - F.greatest(done["at"], span["start"]))
+        return F.struct(end.alias("at"), F.array_append(done["parts"], F.concat(gap, blank)).alias("parts"))
+
+    rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+
 def _unknown(text: Column, known: Column, allowed: Sequence[str]) -> Column:
-    """Spans of high entropy that touch no span in ``known``."""
-    parts = []
-    for characters, threshold in CLASSES:
-        runs = _spans(text, f"{characters}{{{WINDOW},}}")
-        if allowed:
-            runs = F.filter(runs, lambda s: ~reduce(Column.__or__, [F.regexp_like(s["value"], F.lit(p)) for p in allowed]))
-        runs = F.filter(runs, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    """Spans of high entropy beside those in ``known`` and the allowed strings."""
+
+    def irregular(plain: Column, characters: str, threshold: float) -> Column:
+        pattern = f"{characters}{{{WINDOW},}}"
+
+        def parts(run: Column) -> Column:
+            left = _once(reduce(_without, allowed, run["value"]), lambda v: _spans(v, pattern))
+            return F.transform(left, lambda s: F.struct((run["start"] + s["start"]).alias("at"), s["value"].alias("value")))
+
         rated = F.transform(
-            runs, lambda s: F.struct(s["start"].alias("at"), _irregular(s["value"], threshold).alias("part"))
+            F.flatten(F.transform(_spans(plain, pattern), parts)),
+            lambda s: F.struct(s["at"].alias("at"), _irregular(s["value"], threshold).alias("part")),
         )
-        parts.append(
-            F.transform(
-                F.filter(rated, lambda r: r["part"]["end"] > 0),
-                lambda r: F.struct((r["at"] + r["part"]["start"]).alias("start"), (r["at"] + r["part"]["end"]).alias("end")),
-            )
+        return F.transform(
+            F.filter(rated, lambda r: r["part"]["end"] > 0),
+            lambda r: F.struct((r["at"] + r["part"]["start"]).alias("start"), (r["at"] + r["part"]["end"]).alias("end")),
         )
-    return F.transform(F.array_distinct(F.concat(*parts)), _named("entropy", len(FORMS)))
+
+    found = _once(_without_spans(text, known), lambda plain: F.concat(*[irregular(plain, *c) for c in CLASSES]))
+    return F.transform(F.array_distinct(found), _named("entropy", len(FORMS)))
 
 
 def with_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
