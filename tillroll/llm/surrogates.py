@@ -8,6 +8,11 @@ of their script, separators stay; a card number keeps a valid check digit; a
 given name becomes another of the same gender and script, and a family name
 keeps a gendered ending.
 
+A person is found by a listed given name or a title before a family name.  The
+parts of a name found so are then replaced wherever the document repeats them
+alone.  Names written in capitals only, or with a given name not listed and no
+title, are not found.
+
 Different entities must not meet in one surrogate, and no surrogate may be
 another real entity.  All entities of the corpus are therefore compared once;
 those that clash try the next surrogate until none does.  Only these few are
@@ -18,6 +23,7 @@ A null text stays null.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import hmac
 import re
@@ -28,18 +34,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.given_names import ALSO_WORDS, GIVEN, NOT_FAMILY
 from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
 
-# Given names by script and gender.
-GIVEN = {
-    ("latin", "f"): "Angela Barbara Charlotte Elizabeth Francesca Gabriela Hannah Isabelle Katharina Margaret Patricia Veronica".split(),
-    ("latin", "m"): "Alexander Benjamin Christopher Dominik Edward Frederick Gregory Jonathan Matthew Nicholas Sebastian William".split(),
-    ("cyrillic", "f"): "Анастасия Валентина Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "m"): "Александр Борис Виктор Владимир Григорий Дмитрий Иван Константин Михаил Николай Сергей Юрий".split(),
-    ("greek", "f"): "Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ελένη Ιωάννα Μαρία Παναγιώτα Σοφία Χριστίνα Φωτεινή".split(),
-    ("greek", "m"): "Αθανάσιος Αντώνιος Βασίλειος Γεώργιος Δημήτριος Εμμανουήλ Ιωάννης Κωνσταντίνος Μιχαήλ Νικόλαος Παναγιώτης Χρήστος".split(),
-}
 TITLES = frozenset("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Г-н Г-жа Κύριος Κυρία".split())
 # Endings of family names that show a gender.
 ENDINGS = ("ская", "ский", "ова", "ева", "ина", "ов", "ев", "ин", "ίδης", "ίδου")
@@ -48,36 +46,76 @@ SYLLABLES = {
     "cyrillic": "бор вел гар дом кал лес мор нев пол рад сол тар ур фед хар яс".split(),
     "greek": "αλ βαρ γερ δελ καρ λιν μαν νικ παλ ραφ σαρ τασ φιλ χαρ ψαλ ωρ".split(),
 }
-_PLACE = {name: (names, at) for names in GIVEN.values() for at, name in enumerate(names)}
+_GROUP = {name: group for group, names in GIVEN.items() for name in names}
 
-_ANY = re.compile(r"[0-9@]|[^\W\d_a-z]\w+\.? [^\W\d_a-z]")
+_ANY = re.compile(r"[0-9@]|[^\W\d_a-z]\w+(?:\.? |-)[^\W\d_]")
 _ENTITY = re.compile(
     r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w.+-])(?P<card>[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-])"
     r"|(?<![\w.+-])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])"
-    r"|(?P<first>(?<!\w)[^\W\d_][\w-]+)(?P<gap>\.? )(?P<name>[^\W\d_]\w{2,})"
+    r"|(?<!\w)(?P<first>Г-(?:н|жа)|[^\W\d_a-z]\w+)(?=(?:\.? |-)[^\W\d_])"
 )
+# The next part of a name, after initials and words such as "van".
+_NEXT = re.compile(r"(\.?) (?:[^\W\d_]\. ?)*(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ter|zu|bin|al) )*(?:[OD]['’])?([^\W\d_a-z]\w+)")
+_JOINED = re.compile(r"(-)([^\W\d_a-z]\w+)")
+_WORD = re.compile(r"(?<!\w)[^\W\d_a-z]\w+")
 
 
 def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, entity) of private data, left to right.  A name is
-    its family name; what stands before it says that it is one."""
+    """(start, end, kind, entity) of private data, left to right.  A person is
+    a family name; given names are mentions of their own."""
     if not text or not _ANY.search(text):
         return
+    found = list(_patterns(text))
+    given = {entity for _, _, kind, entity in found if kind == "given"} - ALSO_WORDS
+    families = {_stem(text[start:end]) for start, end, kind, _ in found if kind == "family"}
+    families = {(stem, ending != "") for stem, ending in families if stem + ending not in NOT_FAMILY}
+    at = 0
+    for start, end, kind, entity in [*found, (len(text), len(text), "", "")]:
+        for word in _WORD.finditer(text, at, start) if given or families else ():
+            if word[0] in given:
+                yield *word.span(), "given", word[0]
+            elif word[0][0].isupper():
+                stem, ending = _stem(word[0])
+                if (stem, ending != "") in families:
+                    yield *word.span(), "family", stem
+        if kind:
+            yield start, end, kind, entity
+        at = end
+
+
+def _patterns(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """What is private by its form or by what stands before it."""
     at = 0
     while found := _ENTITY.search(text, at):
         kind, at = found.lastgroup, found.end()
-        if kind == "name":
-            first, at = found["first"], found.start("name")
-            if (first in _PLACE or first in TITLES) and found["name"][0].isupper():
-                if first in _PLACE:
-                    yield found.start(), found.end("first"), "given", first
-                at = found.end()
-                yield found.start("name"), found.end(), "family", _stem(found["name"])[0]
-        else:
+        if kind != "first":
             yield found.start(), found.end(), kind, found[kind].lower() if kind == "email" else re.sub("[ .()-]", "", found[kind]) if kind in ("card", "phone") else found[kind]
+        elif found["first"] in _GROUP or found["first"] in TITLES:
+            for start, end, kind in _name(text, *found.span()):
+                yield start, end, kind, text[start:end] if kind == "given" else _stem(text[start:end])[0]
+                at = end
+
+
+def _name(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of the parts of the name that begins with the title
+    or given name at ``start``; none if no family name follows."""
+    parts = [(start, end)]
+    while (word := text[slice(*parts[-1])]) in _GROUP or word in TITLES:
+        after = _JOINED.match(text, parts[-1][1])
+        if not after or after[2] not in _GROUP:
+            after = _NEXT.match(text, parts[-1][1])
+        if not after or not after[2][0].isupper() or word not in TITLES and (after[1] == "." or after[2] in NOT_FAMILY):
+            break
+        parts.append(after.span(2))
+    if len(parts) == 1 or text[slice(*parts[-1])] in TITLES:
+        return []
+    named = [(*part, "given") for part in parts[:-1] if text[slice(*part)] not in TITLES] + [(*parts[-1], "family")]
+    while (after := _JOINED.match(text, named[-1][1])) and after[2][0].isupper():
+        named.append((*after.span(2), "family"))
+    return named
 
 
 def _stem(name: str) -> tuple[str, str]:
@@ -98,9 +136,7 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     and from the fourth on they may be longer."""
     numbers = _stream(key, kind, entity, attempt)
     if kind == "given":
-        names, at = _PLACE[entity]
-        order = sorted(range(len(names)), key=lambda i: hmac.digest(key, names[i].encode(), hashlib.sha256))
-        return names[order[(order.index(at) + 1) % len(names)]]
+        return _exchanged(key, _GROUP[entity])[entity]
     if kind == "family":
         script = "cyrillic" if "а" <= entity[-1].lower() <= "я" else "greek" if "α" <= entity[-1].lower() <= "ω" else "latin"
         return "".join(SYLLABLES[script][next(numbers) % 16] for _ in range(3 + attempt // 4)).capitalize()
@@ -118,6 +154,13 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     return digits[:-1] + _check_digit(digits[:-1]) if kind == "card" and _check_digit(entity[:-1]) == entity[-1] else digits
 
 
+@functools.lru_cache(maxsize=64)
+def _exchanged(key: bytes, group: tuple[str, str]) -> dict[str, str]:
+    """Another given name for each of a group, no two alike."""
+    order = sorted(GIVEN[group], key=lambda name: hmac.digest(key, name.encode(), hashlib.sha256))
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _country(phone: str) -> str:
     """The leading + and country code, which stay."""
     return phone[: max(2, len(phone) - 10)] if phone.startswith("+") else ""
