@@ -29,11 +29,16 @@ SHARPNESS = 20.0  # a text counts as so many independent words
 EVEN = 0.7  # default targets follow the domains' sizes to this power
 STEPS = 40
 CLOSE = 1e-4
+SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Thai, Lao, Burmese, Khmer, kana and Han: written without spaces between words.
+UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3001}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
+TOKEN = f"[{UNSPACED}]|[^{SPACE}{UNSPACED}]++"
 
 
 def _words(docs: DataFrame, *columns: str) -> DataFrame:
-    """A row with its hash bucket for each word between spaces."""
-    words = docs.select(*columns, F.explode(F.split("text", " ")).alias("word")).where("word <> ''")
+    """A row with its hash bucket for each word between white space, and for
+    each character of scripts that do not part words."""
+    words = docs.select(*columns, F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("word"))
     return words.select(*columns, F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket"))
 
 
