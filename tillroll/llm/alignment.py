@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tillroll.llm.by_word import keys_of, spelled
 from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
 
@@ -40,7 +40,6 @@ KNOWN = 300_000  # words and windows remembered by a worker
 _COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long"
 _STORED = f"block long, {_COUNTS}, groups_sha256 string, windows binary, a int, b int, n long"
 _RESULT = f"{_COUNTS}, n_best long, count_sum long, groups_sha256 string"
-_SINGLE_SPACE = re.compile("(?<! ) (?! )")
 
 
 def byte_level_spelling(tokenizer: Tokenizer) -> list[bytes]:
@@ -82,24 +81,18 @@ class Pair:
         self.aligned = lru_cache(maxsize=KNOWN)(self._aligned)
 
     def encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """Ids of ``text`` after a space, by both, as 32-bit numbers.
-
-        Neither tokenizer joins what stands on both sides of a single space's
-        beginning, so words are encoded once and put together.
-        """
-        words = text.split(" ")
-        if "  " in text or not words[0]:
-            first, *words = _SINGLE_SPACE.split(" " + text)
-            words = [first[1:], *words] if first else words
+        """Ids of ``text`` after a space, by both, as 32-bit numbers; each
+        distinct word is encoded once."""
+        words = keys_of(" " + text)
         if len(self.words) > KNOWN:
             self.words.clear()
-        fresh = list({w for w in words if w not in self.words})
+        fresh = [w for w in set(words) if w not in self.words]
         if fresh:
-            of_a = self.tokenizer.encode_batch_fast([" " + w for w in fresh], add_special_tokens=False)
-            for word, a, b in zip(fresh, of_a, self.pieces.encode(fresh, num_threads=1)):
-                ids = a.ids, b or [self.lone_space]
-                spelled = (" " + word).encode("utf-8", "surrogatepass")
-                same = all(b"".join(map(side.spelling.__getitem__, x)) == spelled for side, x in zip((self.a, self.b), ids))
+            wholes = [spelled(w) for w in fresh]
+            of_a = self.tokenizer.encode_batch_fast(wholes, add_special_tokens=False)
+            for word, whole, a, b in zip(fresh, wholes, of_a, self.pieces.encode([w[1:] for w in wholes], num_threads=1)):
+                ids = a.ids, b or [self.lone_space] * len(whole)
+                same = all(b"".join(map(side.spelling.__getitem__, x)) == whole.encode() for side, x in zip((self.a, self.b), ids))
                 self.words[word] = tuple(np.array(x, dtype=np.uint32).tobytes() for x in ids) if same else None
         try:
             a, b = zip(*map(self.words.__getitem__, words))

@@ -1,26 +1,23 @@
 """Encoding texts through their distinct words.
 
-Tokenizers cut a text before they encode it, and none of their cuts depends
-on what stands before a space that is followed by another character.  A text
-can therefore be taken apart at such spaces and each distinct word encoded
-once, which saves most of the work on running text.
+Tokenizers cut a text before they encode it.  A single space before a character
+that is not white space always begins a new part, and nothing before it changes
+how the rest is cut.  A text can therefore be taken apart at such spaces and
+each distinct word encoded once, which saves most of the work on running text.
 """
 
 from __future__ import annotations
 
 import re
 
-# A word with one space before it, or with the spaces after it but the last.
-_WORD = re.compile(r" ?[^ ]+(?: +(?= |\Z))?| +(?= |\Z)")
+_CUT = re.compile(r"(?<! ) (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 
 
 def keys_of(text: str) -> list[str]:
     """The words of ``text`` as keys: ``x`` stands for a space and x, and a
     key that starts with a space for what follows it."""
-    if "  " in text or text.endswith(" "):
-        found = _WORD.findall(text)
-        return [w[1:] if w[0] == " " and len(w) > 1 and " " not in w[1:] else " " + w for w in found]
-    keys = text.split(" ")
+    keys = _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
     keys[0] = " " + keys[0]
     return keys
 
