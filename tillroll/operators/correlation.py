@@ -189,8 +189,13 @@ def strong_correlations(pairs: DataFrame, low: float = 0.5, high: float = 1.0, d
 
     The rounding keeps a diagonal computed as 0.9999999999999999 out.
     """
-    rr = F.round(F.col("r"), digits)
-    return pairs.where((rr > low) & (rr < high))
+    return pairs.where(is_strong("r", low, high, digits))
+
+
+def is_strong(r: str, low: float = 0.5, high: float = 1.0, digits: int = 12) -> Column:
+    """low < r < high after rounding; NULL for an undefined r."""
+    rounded = F.round(F.col(r), digits)
+    return (rounded > low) & (rounded < high)
 
 
 def heatmap_cells(pairs: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -252,3 +252,15 @@ def segment_mix_by_country(
     return joined.groupBy(F.col(f"p.{geo}").alias(geo), F.col("s.segment").alias("segment")).agg(
         F.count(F.lit(1)).alias("customers")
     )
+
+
+def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose segment differs between two segment tables; NULL where
+    a table does not have the customer."""
+    old, new = before.alias("old"), after.alias("new")
+    both = old.join(new, F.col("old.CustomerID").eqNullSafe(F.col("new.CustomerID")), "full")
+    return both.select(
+        F.coalesce("old.CustomerID", "new.CustomerID").alias("CustomerID"),
+        F.col("old.segment").alias("old_segment"),
+        F.col("new.segment").alias("new_segment"),
+    ).where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))

@@ -104,6 +104,9 @@ def cleaned(spark: SparkSession, source_path: str, threshold: float = 3.0) -> Cl
     The result tables live under ``<checkpoint folder>/clean_invoices-<id>``;
     a later call in this process for the same input files reuses them.
     """
-    lines = spark.read.parquet(source_path)
-    path = derived_path(spark, "clean_invoices", lines, lambda p: run_cleaning(lines, p, threshold), str(threshold))
+
+    def clean(path: str) -> None:
+        run_cleaning(spark.read.parquet(source_path), path, threshold)
+
+    path = derived_path(spark, "clean_invoices", source_path, clean, str(threshold))
     return _open(spark, path)

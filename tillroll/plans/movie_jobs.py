@@ -50,8 +50,9 @@ def write_encoded(films: DataFrame, path: str) -> None:
 
 def encoded_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared films with text columns coded, written once per input."""
-    source = movie_titles(spark, data_dir)
-    path = derived_path(spark, "encoded_films", source, lambda p: write_encoded(prepare_films(source), p))
+    path = derived_path(
+        spark, "encoded_films", table_path(data_dir, "movie_titles"), lambda p: write_encoded(prepared_films(spark, data_dir), p)
+    )
     return spark.read.parquet(f"{path}/films")
 
 

@@ -14,7 +14,7 @@ import threading
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_root
@@ -23,20 +23,20 @@ _TABLES: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
 
 
-def snapshot_id(df: DataFrame) -> str:
-    """A short fingerprint of the files that the scan ``df`` reads: their
-    paths, sizes and modification times, summed up by Spark."""
-    file = [f"_metadata.{x}" for x in ("file_path", "file_size", "file_modification_time")]
-    one_each = df.select(*file).distinct()
-    state = one_each.agg(F.count("*"), F.sum(F.xxhash64(*one_each.columns).cast("decimal(20,0)"))).first()
-    return hashlib.sha256(f"{df.schema.json()}{tuple(state)}".encode()).hexdigest()[:16]
+def snapshot_id(spark: SparkSession, source_path: str) -> str:
+    """A short fingerprint of the files of the table at ``source_path``: their
+    paths, sizes and modification times.  Files are listed, not opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+    listed = files.select("path", "length", "modificationTime")
+    state = listed.agg(F.count("*"), F.sum(F.xxhash64(*listed.columns).cast("decimal(20,0)"))).first()
+    return hashlib.sha256(f"{tuple(state)}".encode()).hexdigest()[:16]
 
 
-def derived_path(spark: SparkSession, name: str, source: DataFrame, build: Callable[[str], None], variant: str = "") -> str:
-    """Folder holding ``name`` derived from ``source``, built by ``build(path)``
-    into a fresh folder on first use in this process."""
+def derived_path(spark: SparkSession, name: str, source_path: str, build: Callable[[str], None], variant: str = "") -> str:
+    """Folder holding ``name`` derived from the table at ``source_path``, built
+    by ``build(path)`` into a fresh folder on first use in this process."""
     root = checkpoint_root(spark)
-    key = (root, f"{name}|{snapshot_id(source)}|{variant}")
+    key = (root, f"{name}|{snapshot_id(spark, source_path)}|{variant}")
     with _LOCK:
         path = _TABLES.get(key)
         if path is None:

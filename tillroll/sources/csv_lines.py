@@ -58,6 +58,20 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("_raw"), F.lit(i + 1))
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields in the parser's column order.
+
+    A table of numbered lines has headers on line 1 and columns in order.
+    Lines from files with headers of their own carry ``places`` and ``width``;
+    one with another number of fields than its header has no fields."""
+    raw = raw_fields(F.col("line"))
+    if "places" not in lines.columns:
+        return lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line", raw.alias("_raw"))
+    fields = lines.select("file_name", "line_no", "line", "width", "places", raw.alias("_all"))
+    named = F.transform("places", lambda place: F.try_element_at("_all", place))
+    return fields.select("file_name", "line_no", "line", F.when(F.size("_all") == F.col("width"), named).alias("_raw"))
+
+
 def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     """Typed invoice columns plus ``_ok`` for every data line (line_no > 1).
 
@@ -67,9 +81,7 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     the date a valid 'YYYY-MM-DD HH:MM:SS' and the price fits decimal(8,2)
     without rounding.  Text is kept exactly as written.
     """
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", raw_fields(F.col("line")).alias("_raw")
-    )
+    data = _data_lines(lines)
     raw = {c: _field(i) for i, c in enumerate(INVOICE_COLUMNS)}
     is_null = {c: raw[c] == F.lit("\\N") for c in INVOICE_COLUMNS}
     value = {c: unquote(raw[c]) for c in INVOICE_COLUMNS}
@@ -123,9 +135,7 @@ def parse_movie_lines(lines: DataFrame, missing_tokens: Sequence[str] = MOVIE_MI
     doubles read from decimal text; a number field that does not read as a
     number fails the line, as does a field count other than 15.
     """
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", raw_fields(F.col("line")).alias("_raw")
-    )
+    data = _data_lines(lines)
     missing = F.array(*[F.lit(t) for t in ("", *missing_tokens)])
     ok = (F.size("_raw") == len(MOVIE_COLUMNS)) & balanced_quotes(F.col("line"))
     out = []
