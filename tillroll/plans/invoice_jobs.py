@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import baskets as B
 from tillroll.operators import cleaning as C
 from tillroll.operators import customers as U
 from tillroll.operators import profiling as P
+from tillroll.operators import returns as R
 from tillroll.operators import sales as S
 from tillroll.plans import cleaning as pipeline
 from tillroll.session import new_work_path
@@ -264,6 +266,19 @@ def segment_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.segment_mix_by_country(clean_lines(spark, data_dir))
 
 
+# Products and returns ----------------------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on at least 1% of the clean invoices."""
+    return B.bought_together(clean_lines(spark, data_dir))
+
+
+def cancellation_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean cancelled line with the purchase it most likely undoes."""
+    return R.cancellation_origins(clean_lines(spark, data_dir).drop("received_at"))
+
+
 # Approximate reports (bounded memory per group) --------------------------------------
 
 

@@ -345,6 +345,38 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, Inv
 FROM cohorts JOIN sizes ON date_trunc('month', first_at) = cohort GROUP BY 1, 2, 3
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""{CLEANING_STAGES_SQL}
+, items AS (
+  SELECT DISTINCT InvoiceNo, StockCode FROM clean WHERE InvoiceNo NOT ILIKE 'C%' AND StockCode <> ''
+), alone AS (SELECT StockCode, count(*) AS n FROM items GROUP BY 1
+), baskets AS (SELECT count(DISTINCT InvoiceNo) AS n FROM items
+), pairs AS (
+  SELECT a.StockCode AS product_a, b.StockCode AS product_b, count(*) AS invoices
+  FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY 1, 2
+)
+SELECT product_a, product_b, invoices, invoices / a.n AS share_of_a, invoices / b.n AS share_of_b,
+  CAST(invoices AS DOUBLE) * baskets.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN alone a ON a.StockCode = product_a JOIN alone b ON b.StockCode = product_b, baskets
+WHERE invoices * 100 >= baskets.n
+"""
+
+CANCELLATION_ORIGINS_SQL = f"""{CLEANING_STAGES_SQL}
+, cancelled AS (
+  SELECT row_number() OVER () AS line, * FROM clean WHERE InvoiceNo ILIKE 'C%'
+), purchases AS (
+  SELECT InvoiceNo AS purchase_no, InvoiceDate AS purchased_at, CustomerID, StockCode
+  FROM clean WHERE InvoiceNo NOT ILIKE 'C%' AND Quantity > 0
+), found AS (
+  SELECT c.*, purchase_no, purchased_at,
+    row_number() OVER (PARTITION BY line ORDER BY purchased_at DESC NULLS LAST, purchase_no) AS place
+  FROM cancelled c LEFT JOIN purchases p
+    ON c.CustomerID = p.CustomerID AND c.StockCode = p.StockCode AND purchased_at <= InvoiceDate
+)
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, purchase_no, purchased_at,
+  CAST(floor(epoch(InvoiceDate - purchased_at) / 86400) AS INTEGER) AS days_kept
+FROM found WHERE place = 1
+"""
+
 INVOICE_QUERIES = {
     "invoice_row_count": INVOICE_ROW_COUNT_SQL,
     "invoice_missing_counts": INVOICE_MISSING_COUNTS_SQL,
@@ -395,4 +427,6 @@ INVOICE_QUERIES = {
     "late_line_report": LATE_LINE_REPORT_SQL,
     "customer_recency": CUSTOMER_RECENCY_SQL,
     "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "cancellation_origins": CANCELLATION_ORIGINS_SQL,
 }
