@@ -6,9 +6,9 @@ of them one word long.  A window is known by its ids, and each distinct one is
 aligned once.  Two tokens are linked when they share bytes.
 
 Texts are worked through in blocks of bounded size.  A block leaves one row for
-each distinct pair of linked ids, with its count and the windows that hold it;
-the counts of the whole corpus are joined to these rows and handed back to the
-block, so no table of all pairs is held anywhere.
+each distinct pair of linked ids, with its count, and one that tells which
+windows hold which pair; the counts of the whole corpus are joined to the pairs
+and handed back to the block, so no table of all pairs is held anywhere.
 
 A text that is null or empty, or that the tokens of either tokenizer do not
 spell out byte for byte, has no tokens.  Rows that repeat an id are kept apart.
@@ -17,9 +17,13 @@ spell out byte for byte, has no tokens.  Rows that repeat an id are kept apart.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -27,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -34,12 +39,15 @@ from tillroll.llm.by_word import keys_of, spelled
 from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
 
-BLOCK = 1 << 24  # characters of text after which a block ends
-KNOWN = 300_000  # words and windows remembered by a worker
+BLOCK = 1 << 23  # characters of text after which a block ends
+KNOWN = 400_000  # distinct words remembered by a worker
 
-_COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long"
-_STORED = f"block long, {_COUNTS}, groups_sha256 string, windows binary, a int, b int, n long"
-_RESULT = f"{_COUNTS}, n_best long, count_sum long, groups_sha256 string"
+# Where byte-level tokenizers of this family cut a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_COUNTS = "doc_id long, n_a long, n_b long, n_groups long"
+_STORED = f"block long, {_COUNTS}, groups_sha256 string, windows binary, sizes binary, pair int, a int, b int, n long"
+_RESULT = f"{_COUNTS}, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
 def byte_level_spelling(tokenizer: Tokenizer) -> list[bytes]:
@@ -51,6 +59,21 @@ def byte_level_spelling(tokenizer: Tokenizer) -> list[bytes]:
     return [bytes(value[c] for c in entry) for entry in entries]
 
 
+def _by_rank(tokenizer: Tokenizer) -> Encoding | None:
+    """The same encoding by ranks, which is faster; none if the tokenizer's ids
+    are not in the order of its merges."""
+    model = json.loads(tokenizer.to_str())["model"]
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged) or min(merged, default=256) < 256:
+        return None
+    spelling = byte_level_spelling(tokenizer)
+    known = sorted(model["vocab"].values())
+    ranks = {spelling[i]: i for i in known}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {x: i for x, i in ranks.items() if x.decode("utf-8", "replace") not in special}
+    return Encoding("by rank", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def piece_spelling(pieces: SentencePieceProcessor) -> list[bytes]:
     """The bytes of every piece."""
     names = map(pieces.id_to_piece, range(len(pieces)))
@@ -66,6 +89,19 @@ class Side:
         self.spaced = np.array([x.startswith(b" ") for x in spelling])
 
 
+class Words(dict):
+    """Words by number; ``fresh`` lists those that were met for the first time."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.fresh: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.fresh.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class Pair:
     """Two tokenizers: a byte-level BPE and one of pieces."""
 
@@ -74,57 +110,88 @@ class Pair:
         if not isinstance(self.tokenizer.pre_tokenizer, ByteLevel) or self.tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
         self.tokenizer.encode_special_tokens = True
+        self.ranked = _by_rank(self.tokenizer)
         self.pieces = SentencePieceProcessor(model_proto=model)
         self.a, self.b = Side(byte_level_spelling(self.tokenizer)), Side(piece_spelling(self.pieces))
         self.lone_space = self.pieces.piece_to_id("▁")
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.aligned = lru_cache(maxsize=KNOWN)(self._aligned)
+        # Ids as text, each with what follows it: within a group, or at its end.
+        self.names = [f"{i}{mark}" for side, end in ((self.a, "|"), (self.b, ";")) for i in range(len(side.spelling)) for mark in (",", end)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = Words()
+        self.ids_a: list[bytes | None] = []
+        self.ids_b: list[bytes | None] = []
 
     def encode(self, text: str) -> tuple[bytes, bytes] | None:
         """Ids of ``text`` after a space, by both, as 32-bit numbers; each
         distinct word is encoded once."""
-        words = keys_of(" " + text)
         if len(self.words) > KNOWN:
-            self.words.clear()
-        fresh = [w for w in set(words) if w not in self.words]
-        if fresh:
-            wholes = [spelled(w) for w in fresh]
-            of_a = self.tokenizer.encode_batch_fast(wholes, add_special_tokens=False)
-            for word, whole, a, b in zip(fresh, wholes, of_a, self.pieces.encode([w[1:] for w in wholes], num_threads=1)):
-                ids = a.ids, b or [self.lone_space] * len(whole)
-                same = all(b"".join(map(side.spelling.__getitem__, x)) == whole.encode() for side, x in zip((self.a, self.b), ids))
-                self.words[word] = tuple(np.array(x, dtype=np.uint32).tobytes() for x in ids) if same else None
+            self.forget()
+        numbers = array("I", map(self.words.__getitem__, keys_of(" " + text)))
+        for start in range(0, len(self.words.fresh), 1000):
+            self._learn(self.words.fresh[start : start + 1000])
+        self.words.fresh.clear()
         try:
-            a, b = zip(*map(self.words.__getitem__, words))
+            return b"".join(map(self.ids_a.__getitem__, numbers)), b"".join(map(self.ids_b.__getitem__, numbers))
         except TypeError:  # a word that is not spelled out
             return None
-        return b"".join(a), b"".join(b)
 
-    def windows(self, a: bytes, b: bytes) -> list[tuple[bytes, bytes]]:
+    def _learn(self, words: list[str]) -> None:
+        wholes = [spelled(w) for w in words]
+        # Words begin where the tokenizer cuts, so it can read them in one go.
+        text = "".join(wholes)
+        a = self.ranked.encode_ordinary(text) if self.ranked else self.tokenizer.encode(text, add_special_tokens=False).ids
+        a = np.array(a, dtype=np.uint32)
+        encoded = self.pieces.encode([w[1:] for w in wholes], num_threads=1)
+        of_b = [ids or [self.lone_space] * len(whole) for ids, whole in zip(encoded, wholes)]
+        b = np.fromiter(chain.from_iterable(of_b), dtype=np.uint32)
+        ends_a = np.searchsorted(np.cumsum(self.a.lengths[a]), np.cumsum([len(w.encode()) for w in wholes]), side="right")
+        for ids, known, ends in ((a, self.ids_a, ends_a), (b, self.ids_b, np.cumsum([len(x) for x in of_b]))):
+            held, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            known.extend(map(held.__getitem__, map(slice, cuts, cuts[1:])))
+        if b"".join([self.b.spelling[i] for i in b.tolist()]) != text.encode():
+            first = len(self.ids_b) - len(words)
+            for number, (whole, ids) in enumerate(zip(wholes, of_b), first):
+                if b"".join([self.b.spelling[i] for i in ids]) != whole.encode():
+                    self.ids_a[number] = self.ids_b[number] = None
+
+    def windows(self, a: bytes, b: bytes) -> Iterator[tuple[bytes, bytes]]:
         """The ids of both sides between shared ends before spaced tokens."""
         ids = [np.frombuffer(x, dtype=np.uint32) for x in (a, b)]
         ends = [np.cumsum(side.lengths[x]) for side, x in zip((self.a, self.b), ids)]
         marks = [np.flatnonzero(side.spaced[x[1:]]) for side, x in zip((self.a, self.b), ids)]
         _, in_a, in_b = np.intersect1d(ends[0][marks[0]], ends[1][marks[1]], assume_unique=True, return_indices=True)
-        cuts = [[*(4 * (mark[at] + 1)).tolist(), len(x)] for mark, at, x in zip(marks, (in_a, in_b), (a, b))]
-        starts = [[0, *cut[:-1]] for cut in cuts]
-        return [(a[i:j], b[k:m]) for i, j, k, m in zip(starts[0], cuts[0], starts[1], cuts[1])]
-
-    def _aligned(self, window: tuple[bytes, bytes]) -> tuple[np.ndarray, int, str]:
-        """Linked id pairs (a << 32 | b), number of groups, and the groups."""
-        a, b = (np.frombuffer(x, dtype=np.uint32) for x in window)
+        cuts = [[0, *(4 * (mark[at] + 1)).tolist(), len(x)] for mark, at, x in zip(marks, (in_a, in_b), (a, b))]
+        of_a, of_b = (map(x.__getitem__, map(slice, cut, cut[1:])) for x, cut in zip((a, b), cuts))
+        return zip(of_a, of_b)
+
+    def align(self, windows: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Linked id pairs (a << 32 | b) of all ``windows``, the number of the
+        window that holds each, and the groups of every window as text."""
+        a, b = (np.frombuffer(b"".join(x), dtype=np.uint32).astype(np.int64) for x in zip(*windows))
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         # Between two neighbouring ends lies a stretch that one token of each
         # side covers, and no two stretches have the same two tokens.
-        ends = np.union1d(ends_a, ends_b)
-        pairs = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
-        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        groups = []
-        i = k = 0
-        for j, m in zip((np.searchsorted(ends_a, shared) + 1).tolist(), (np.searchsorted(ends_b, shared) + 1).tolist()):
-            groups.append(",".join(map(str, a[i:j].tolist())) + "|" + ",".join(map(str, b[k:m].tolist())))
-            i, k = j, m
-        return pairs, len(groups), ";".join(groups)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")  # merges two sorted runs
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        shared = (ends_a[in_a] == ends) & (ends_b[in_b] == ends)
+        last_a, last_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
+        last_a[in_a[shared]] = last_b[in_b[shared]] = True
+
+        # A group's tokens of a come first, then its tokens of b.
+        before_b = np.concatenate([[0], in_b[shared] + 1])[np.cumsum(last_a) - last_a]
+        before_a = (in_a[shared] + 1)[np.cumsum(last_b) - last_b]
+        names = np.empty(len(a) + len(b), dtype=np.int64)
+        names[np.arange(len(a)) + before_b] = 2 * a + last_a
+        names[np.arange(len(b)) + before_a] = 2 * (len(self.a.spelling) + b) + last_b
+        texts = [self.names[i] for i in names.tolist()]
+        sizes = np.array([(len(x), len(y)) for x, y in windows]) // 4
+        cuts = np.cumsum(sizes.sum(axis=1)).tolist()
+        groups = ["".join(texts[i:j]) for i, j in zip([0, *cuts], cuts)]
+        window = np.searchsorted(ends_a[np.cumsum(sizes[:, 0]) - 1], ends).astype(np.uint32)
+        return a[in_a] << 32 | b[in_b], window, groups
 
 
 @lru_cache(maxsize=1)
@@ -138,67 +205,54 @@ class Block:
 
     def __init__(self, pair: Pair, number: int):
         self.pair, self.number, self.size = pair, number, 0
-        self.places: dict[tuple[bytes, bytes], int] = {}
-        self.pairs: list[np.ndarray] = []
-        self.groups: list[tuple[int, str]] = []
-        self.rows: list[tuple] = []
-        self.used: list[np.ndarray] = []
+        self.windows: dict[tuple[bytes, bytes], int] = defaultdict(count().__next__)
+        self.texts: list[tuple[int | None, int, int, array]] = []
 
     def add(self, doc_id: int | None, text: str | None) -> None:
-        ids = self.pair.encode(text) if text else None
-        if not ids:
-            self.rows.append((doc_id, 0, 0, 0, 0, "", b""))
-            return
-        places = []
-        for window in self.pair.windows(*ids):
-            place = self.places.get(window)
-            if place is None:
-                pairs, n_groups, groups = self.pair.aligned(window)
-                place = self.places[window] = len(self.pairs)
-                self.pairs.append(pairs)
-                self.groups.append((n_groups, groups))
-            places.append(place)
-        n_groups, groups = zip(*map(self.groups.__getitem__, places))
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        at = np.array(places, dtype=np.uint32)
-        self.used.append(at)
-        n_links = sum(len(self.pairs[place]) for place in places)
-        self.rows.append((doc_id, len(ids[0]) // 4, len(ids[1]) // 4, sum(n_groups), n_links, digest, at.tobytes()))
-        self.size += len(text)
+        ids = (self.pair.encode(text) if text else None) or (b"", b"")
+        places = array("I", map(self.windows.__getitem__, self.pair.windows(*ids)) if ids[0] else [])
+        self.texts.append((doc_id, len(ids[0]) // 4, len(ids[1]) // 4, places))
+        self.size += len(text or "")
 
     def tables(self) -> Iterator[pd.DataFrame]:
-        docs = pd.DataFrame(self.rows, columns=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "windows"])
-        yield docs.assign(block=self.number, a=None, b=None, n=None)
-        if self.pairs:
-            times = np.bincount(np.concatenate(self.used), minlength=len(self.pairs))
-            window = np.repeat(np.arange(len(self.pairs), dtype=np.uint32), [len(x) for x in self.pairs])
-            pairs = np.concatenate(self.pairs)
+        """The rows of the texts, then those of the id pairs."""
+        groups: list[str] = []
+        if self.windows:
+            pairs, window, groups = self.pair.align(list(self.windows))
+            times = np.bincount(np.frombuffer(b"".join(x[-1] for x in self.texts), dtype=np.uint32), minlength=len(groups))
             order = np.argsort(pairs, kind="stable")
             pairs, window = pairs[order], window[order]
             starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-            held, cuts = window.tobytes(), [*(4 * starts).tolist(), 4 * len(window)]
-            rows = {
-                "a": pairs[starts] >> 32,
-                "b": pairs[starts] & 0xFFFFFFFF,
-                "n": np.add.reduceat(times[window], starts),
-                "windows": [held[i:j] for i, j in zip(cuts, cuts[1:])],
-            }
-            nothing = dict.fromkeys(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
-            yield pd.DataFrame(rows).assign(block=self.number, **nothing)
-
-
-def _rated(docs: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+            rows = {"pair": range(len(starts)), "a": pairs[starts] >> 32, "b": pairs[starts] & 0xFFFFFFFF}
+            yield self._table({**rows, "n": np.add.reduceat(times[window], starts)})
+            sizes = np.diff(starts, append=len(window)).astype(np.uint32)
+            yield self._table({"windows": [window.tobytes()], "sizes": [sizes.tobytes()]})
+        texts = []
+        for doc_id, n_a, n_b, places in self.texts:
+            joined = "".join(map(groups.__getitem__, places))[:-1]
+            digest = hashlib.sha256(joined.encode()).hexdigest() if joined else ""
+            texts.append((doc_id, n_a, n_b, joined.count("|"), digest, places.tobytes()))
+        yield self._table(pd.DataFrame(texts, columns=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "windows"]))
+
+    def _table(self, columns: dict | pd.DataFrame) -> pd.DataFrame:
+        names = [c.split()[0] for c in _STORED.split(", ")]
+        return pd.DataFrame(columns).assign(block=self.number, **dict.fromkeys([n for n in names[1:] if n not in columns]))[names]
+
+
+def _rated(rows: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """Counts of a block's texts from the corpus counts of its id pairs."""
-    held = np.frombuffer(b"".join(pairs["windows"]), dtype=np.uint32)
-    times = (pairs["windows"].str.len() // 4).to_numpy(dtype=np.int64) if len(pairs) else np.empty(0, dtype=np.int64)
-    size = int(held.max()) + 1 if len(held) else 0
-    totals, best = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
-    np.add.at(totals, held, np.repeat(pairs["total"].to_numpy(dtype=np.int64), times))
-    np.add.at(best, held, np.repeat(pairs["best"].to_numpy(dtype=np.int64), times))
+    sheet = rows[rows["sizes"].notna()]
+    held, sizes = (np.frombuffer(b"".join(sheet[c]), dtype=np.uint32) for c in ("windows", "sizes"))
+    n_windows = int(held.max()) + 1 if len(held) else 0
+    added = {"n_links": np.bincount(held, minlength=n_windows)}
+    pairs = pairs.sort_values("pair")
+    for name, column in (("n_best", "best"), ("count_sum", "total")):
+        added[name] = np.zeros(n_windows, dtype=np.int64)
+        np.add.at(added[name], held, np.repeat(pairs[column].to_numpy(dtype=np.int64), sizes))
+    docs = rows[rows["sizes"].isna()]
     used = [np.frombuffer(x, dtype=np.uint32) for x in docs["windows"]]
-    return docs.assign(n_best=[int(best[x].sum()) for x in used], count_sum=[int(totals[x].sum()) for x in used])[
-        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    ]
+    docs = docs.assign(**{name: [int(of_window[x].sum()) for x in used] for name, of_window in added.items()})
+    return docs[["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]]
 
 
 def aligned_tokens(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -210,25 +264,24 @@ def aligned_tokens(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = pair_for(vocabulary, model)
         number = TaskContext.get().partitionId() << 32
-        columns = [c.split()[0] for c in _STORED.split(", ")]
         block = Block(pair, number)
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"].astype(object), frame["text"]):
                 block.add(None if pd.isna(doc_id) else int(doc_id), text)
                 if block.size >= BLOCK:
-                    yield from (table[columns] for table in block.tables())
+                    yield from block.tables()
                     number += 1
                     block = Block(pair, number)
-        yield from (table[columns] for table in block.tables())
+        yield from block.tables()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(align, _STORED)
     path = new_work_path(docs.sparkSession, "aligned_tokens")
-    texts = materialize(rows, path).where("a IS NULL").drop("a", "b", "n")
-    pairs = docs.sparkSession.read.parquet(path).where("a IS NOT NULL").select("block", "a", "b", "n", "windows")
+    texts = materialize(rows, path).where("a IS NULL").drop("pair", "a", "b", "n")
+    pairs = docs.sparkSession.read.parquet(path).where("a IS NOT NULL").select("block", "pair", "a", "b", "n")
     counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("total"))
     highest = counts.groupBy("b").agg(F.max("total").alias("highest"))
     rated = counts.join(highest, "b").select("a", "b", "total", (F.col("total") == F.col("highest")).alias("best"))
-    back = pairs.join(rated, ["a", "b"]).select("block", "windows", "total", "best")
+    back = pairs.join(rated, ["a", "b"]).select("block", "pair", "total", "best")
     return texts.groupBy("block").cogroup(back.groupBy("block")).applyInPandas(_rated, _RESULT)
 
 
