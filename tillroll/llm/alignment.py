@@ -35,6 +35,7 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tillroll.llm.bpe import SPLIT
 from tillroll.llm.by_word import keys_of, spelled
 from tillroll.session import new_work_path
 from tillroll.sources.tables import materialize
@@ -42,9 +43,6 @@ from tillroll.sources.tables import materialize
 BLOCK = 1 << 23  # characters of text after which a block ends
 KNOWN = 400_000  # distinct words remembered by a worker
 
-# Where byte-level tokenizers of this family cut a text before they merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _COUNTS = "doc_id long, n_a long, n_b long, n_groups long"
 _STORED = f"block long, {_COUNTS}, groups_sha256 string, windows binary, sizes binary, pair int, a int, b int, n long"
 _RESULT = f"{_COUNTS}, n_links long, n_best long, count_sum long, groups_sha256 string"

@@ -1,6 +1,6 @@
 """Byte-level BPE by replaying the merges over all distinct words at once.
 
-The distinct pieces of many texts are laid out side by side.  An index from
+The distinct new pieces of many texts are laid out side by side.  An index from
 token pair to positions lists where each merge applies; merges are taken in
 order of rank, and after each only the pairs next to a merged position are
 looked up and filed anew.  A piece meets its merges in the same order as if it
@@ -28,6 +28,8 @@ from tillroll.llm.by_word import keys_of, spelled
 # How texts are split before they are encoded; part of the vocabulary's format.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int32).max
+STRETCH = 8_000_000  # characters of text whose new words are merged together
+KNOWN_WORDS = 500_000  # words remembered by a worker
 
 
 class Merges:
@@ -37,6 +39,7 @@ class Merges:
     def __init__(self, vocabulary: bytes, split: str = SPLIT):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.ranks, self.split = ranks, regex.compile(split)
+        self.known: dict[str, bytes] = {}
         self.size = max(ranks.values()) + 1
         self.spelling = [b""] * self.size
         for token, rank in ranks.items():
@@ -50,6 +53,11 @@ class Merges:
         )
         self.pairs = np.array([p for p, _ in pairs] + [np.iinfo(np.int64).max], dtype=np.int64)
         self.merged = np.array([r for _, r in pairs] + [NONE], dtype=np.int32)
+        # Tokens whose own merges all come later: wherever such a token arises,
+        # it can be merged everywhere at once.
+        self.calm = np.ones(self.size, dtype=bool)
+        for token in np.divmod(self.pairs[:-1], self.size):
+            self.calm[token[self.merged[:-1] < token]] = False
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges to, ``NONE`` where it does not."""
@@ -94,20 +102,26 @@ class Merges:
             r = heapq.heappop(queue)
             listed = index.pop(r)
             at = np.concatenate(listed)
-            at = np.sort(at[rank[at] == r])
-            first = np.ones(len(at), dtype=bool)
-            first[1:] = piece[at[1:]] != piece[at[:-1]]
-            if not first.all():  # only the leftmost of a piece is next; the others wait
-                index[r] = [at[~first]]
-                heapq.heappush(queue, r)
-                at = at[first]
+            at = np.unique(at[rank[at] == r])
+            if self.calm[r]:
+                # Of places that overlap, every other one, from the left.
+                number = np.arange(len(at))
+                overlaps = np.append(False, at[1:] == after[at[:-1]])[: len(at)]
+                at = at[(number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0]
+            else:
+                first = np.ones(len(at), dtype=bool)
+                first[1:] = piece[at[1:]] != piece[at[:-1]]
+                if not first.all():  # only the leftmost of a piece is next; the others wait
+                    index[r] = [at[~first]]
+                    heapq.heappush(queue, r)
+                    at = at[first]
             if not len(at):
                 continue
             gone = after[at]
             token[at], rank[gone], alive[gone] = r, NONE, False
             after[at] = after[gone]
             before[after[at]] = at
-            touched = np.concatenate([at, before[at]])
+            touched = np.unique(np.concatenate([at, before[at]]))
             file(touched[touched < n])
         left = np.flatnonzero(alive[:n])
         ids = token[left].astype(np.int32).tobytes()
@@ -115,16 +129,30 @@ class Merges:
         return [ids[start:end] for start, end in zip([0, *edges], edges)]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text as 32-bit numbers."""
-        words: set[str] = set()
+        """The ids of each text as 32-bit numbers.  Merges are replayed for all
+        words that are new in a stretch of texts; known ones are looked up."""
+        stretch, size = [], 0
+        for text in texts:
+            stretch.append(text)
+            size += len(text)
+            if size > STRETCH:
+                yield from self._encode_stretch(stretch)
+                stretch, size = [], 0
+        yield from self._encode_stretch(stretch)
+
+    def _encode_stretch(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        fresh: set[str] = set()
         for text in texts:
-            words.update(keys_of(text))
-        parts = {key: [p.encode() for p in self.split.findall(spelled(key))] for key in words}
+            fresh.update(keys_of(text))
+        fresh.difference_update(self.known)
+        parts = {key: [p.encode() for p in self.split.findall(spelled(key))] for key in fresh}
         pieces = list(set().union(*parts.values()))
         ids = dict(zip(pieces, self.replay(pieces)))
-        known = {key: b"".join([ids[p] for p in found]) for key, found in parts.items()}
+        self.known.update((key, b"".join([ids[p] for p in found])) for key, found in parts.items())
         for text in texts:
-            yield np.frombuffer(b"".join(map(known.__getitem__, keys_of(text))), dtype=np.int32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, keys_of(text))), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.spelling.__getitem__, ids.tolist()))
