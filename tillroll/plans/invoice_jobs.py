@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets as B
 from tillroll.operators import cleaning as C
+from tillroll.operators import clusters as K
 from tillroll.operators import customers as U
 from tillroll.operators import profiling as P
 from tillroll.operators import returns as R
@@ -266,6 +267,11 @@ def segment_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.segment_mix_by_country(clean_lines(spark, data_dir))
 
 
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in five groups of like behaviour, by descending mean spend."""
+    return K.customer_clusters(clean_lines(spark, data_dir))
+
+
 # Products and returns ----------------------------------------------------------------
 
 
