@@ -32,6 +32,11 @@ STRETCH = 8_000_000  # characters of text whose new words are merged together
 KNOWN_WORDS = 500_000  # words remembered by a worker
 
 
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places = np.sort(places)
+    return places[np.diff(places, prepend=-1) > 0]
+
+
 class Merges:
     """A vocabulary given as lines of a base64 token and its rank, which is
     also its id."""
@@ -102,12 +107,13 @@ class Merges:
             r = heapq.heappop(queue)
             listed = index.pop(r)
             at = np.concatenate(listed)
-            at = np.unique(at[rank[at] == r])
+            at = _distinct(at[rank[at] == r])
             if self.calm[r]:
-                # Of places that overlap, every other one, from the left.
-                number = np.arange(len(at))
-                overlaps = np.append(False, at[1:] == after[at[:-1]])[: len(at)]
-                at = at[(number - np.maximum.accumulate(np.where(overlaps, 0, number))) % 2 == 0]
+                overlaps = at[1:] == after[at[:-1]]
+                if overlaps.any():  # of such places, every other one, from the left
+                    number = np.arange(len(at))
+                    starts = np.where(np.append(False, overlaps), 0, number)
+                    at = at[(number - np.maximum.accumulate(starts)) % 2 == 0]
             else:
                 first = np.ones(len(at), dtype=bool)
                 first[1:] = piece[at[1:]] != piece[at[:-1]]
@@ -121,7 +127,7 @@ class Merges:
             token[at], rank[gone], alive[gone] = r, NONE, False
             after[at] = after[gone]
             before[after[at]] = at
-            touched = np.unique(np.concatenate([at, before[at]]))
+            touched = _distinct(np.concatenate([at, before[at]]))
             file(touched[touched < n])
         left = np.flatnonzero(alive[:n])
         ids = token[left].astype(np.int32).tobytes()
@@ -173,7 +179,8 @@ def token_ids(text: Column, vocabulary: bytes) -> Column:
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
 
-    return encode(text)
+    # Without this mark, Spark encodes anew for every use of the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, vocabulary: bytes) -> Column:
