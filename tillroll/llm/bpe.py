@@ -28,8 +28,8 @@ from tillroll.llm.by_word import keys_of, spelled
 # How texts are split before they are encoded; part of the vocabulary's format.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int32).max
-STRETCH = 8_000_000  # characters of text whose new words are merged together
-KNOWN_WORDS = 500_000  # words remembered by a worker
+STRETCH = 6_000_000  # characters of text whose new words are merged together
+KNOWN_WORDS = 250_000  # words remembered by a worker
 
 
 def _distinct(places: np.ndarray) -> np.ndarray:
@@ -37,18 +37,29 @@ def _distinct(places: np.ndarray) -> np.ndarray:
     return places[np.diff(places, prepend=-1) > 0]
 
 
+def _ranks(vocabulary: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def spelling_for(vocabulary: bytes) -> list[bytes]:
+    """The bytes of every token; decoding needs nothing else."""
+    ranks = _ranks(vocabulary)
+    spelling = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        spelling[rank] = token
+    return spelling
+
+
 class Merges:
     """A vocabulary given as lines of a base64 token and its rank, which is
     also its id."""
 
     def __init__(self, vocabulary: bytes, split: str = SPLIT):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        ranks = _ranks(vocabulary)
         self.ranks, self.split = ranks, regex.compile(split)
         self.known: dict[str, bytes] = {}
         self.size = max(ranks.values()) + 1
-        self.spelling = [b""] * self.size
-        for token, rank in ranks.items():
-            self.spelling[rank] = token
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = sorted(
             (ranks[token[:at]] * self.size + ranks[token[at:]], rank)
@@ -160,9 +171,6 @@ class Merges:
         for text in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, keys_of(text))), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.spelling.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=1)
 def merges_for(vocabulary: bytes) -> Merges:
@@ -188,8 +196,9 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        merges = merges_for(vocabulary)
-        return pa.array([merges.decode(x.values.to_numpy()) if x.is_valid else b"" for x in rows], pa.binary())
+        spelling = spelling_for(vocabulary)
+        found = (x.values.to_numpy().tolist() if x.is_valid else [] for x in rows)
+        return pa.array([b"".join(map(spelling.__getitem__, ids)) for ids in found], pa.binary())
 
     return decode(ids)
 
