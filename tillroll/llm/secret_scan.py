@@ -1,12 +1,14 @@
 """Secrets in texts: known forms, and strings too irregular to be words.
 
 Everything is Spark SQL.  Known forms are matched by pattern.  For unknown
-ones, long runs of a character class (hexadecimal digits; base64 characters)
-are candidates: a window slides over each, the counts of its characters are
-updated by the one that enters and the one that leaves, and where the Shannon
-entropy of a window reaches the class's threshold, the run from the first to
-the last such window is reported.  Matches of a known form and of the allow
-list are cut out first; what is left of a run on either side is rated alone.
+ones, long runs of a character class (hexadecimal digits; small letters and
+digits; base64 characters) are candidates: a window slides over each, and the
+counts of its characters are updated by the one that enters and the one that
+leaves.  A window is suspect where its Shannon entropy reaches the class's
+threshold and letters and digits alternate more than in names and paths; the
+run from the first to the last such window is reported.  Matches of a known form
+and of the allow list are cut out first; what is left of a run on either side
+is rated alone.
 
 Positions are code points, the end exclusive.  A null text counts as empty.
 """
@@ -32,8 +34,12 @@ FORMS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 WINDOW = 20
-# Character class and the bits per character from which a window is suspect.
-CLASSES = (("[0-9A-Fa-f]", 3.0), ("[A-Za-z0-9+/_-]", 3.75))
+SMALL, CAPITAL, DIGIT, SIGN = range(4)
+# Character class, and the bits per character and the breaks from which a window
+# is suspect.  Of 6,000 identifiers, paths and other strings of 20 characters or
+# more in Python's own library these report 1%, half of them keys and encoded
+# data, and of random strings of 24 characters 91 to 97%, by alphabet.
+CLASSES = (("[0-9A-Fa-f]", 3.0, 5), ("[a-z0-9]", 3.5, 5), ("[A-Za-z0-9+/_-]", 3.75, 6))
 # Regular strings that are not secrets: placeholders with the word joined to
 # them, runs of one character, alphabets and counting digits, and the secret key
 # that manuals print.
@@ -75,37 +81,60 @@ def _named(kind: str, rank: int):
     )
 
 
-def _irregular(value: Column, threshold: float, window: int = WINDOW) -> Column:
-    """start and end, within ``value``, of its windows of high entropy; end 0
-    if there is none.  ``value`` holds ASCII characters only."""
+def _irregular(value: Column, threshold: float, breaks: int, window: int = WINDOW) -> Column:
+    """start and end, within ``value``, of its suspect windows; end 0 if there
+    is none.  ``value`` holds ASCII characters only."""
     # times * log2(times), by times
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    codes = F.transform(F.split(value, ""), F.ascii)
+    kinds = F.array(*[F.lit(_kind(chr(code))) for code in range(128)])
+    breaking = F.array(*[F.lit(int(a != b and a != SIGN and (a, b) != (CAPITAL, SMALL))) for a in range(4) for b in range(4)])
+    most = math.log2(window)
+    # One character for each code holds how often the window has it, from "0" up.
     first = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("times"), F.lit(0.0).alias("sum"), F.lit(0).alias("start"), F.lit(0).alias("end")
+        F.lit("0" * 128).alias("times"), F.lit(0.0).alias("sum"), F.lit(0).alias("breaks"), F.lit(0).alias("start"), F.lit(0).alias("end")
     )
-    most = math.log2(window)
-
-    def step(x: Column, i: Column) -> Column:
-        enters = F.get(codes, i - 1)
-        leaves = F.when(i > window, F.get(codes, i - window - 1)).otherwise(-1)
-        times = F.transform(
-            x["times"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
-        )
-        count = lambda code: F.get(x["times"], code)
-        gained = F.get(weight, count(enters) + 1) - F.get(weight, count(enters))
-        lost = F.when(leaves >= 0, F.get(weight, count(leaves)) - F.get(weight, count(leaves) - 1)).otherwise(0.0)
-        total = F.when(enters == leaves, x["sum"]).otherwise(x["sum"] + gained - lost)
-        high = (i >= window) & (F.lit(most) - total / window >= threshold)
-        return F.struct(
-            times.alias("times"),
-            total.alias("sum"),
-            F.when(high & (x["end"] == 0), i - window).otherwise(x["start"]).alias("start"),
-            F.when(high, i).otherwise(x["end"]).alias("end"),
-        )
 
-    steps = F.sequence(F.lit(1), F.length(value))
-    return F.aggregate(steps, first, step, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    def slide(codes: Column) -> Column:
+        def broken(i: Column) -> Column:
+            """1 if the character at ``i`` does not go on as a word would."""
+            return F.get(breaking, 4 * F.get(kinds, F.get(codes, i - 1)) + F.get(kinds, F.get(codes, i)))
+
+        def step(x: Column, i: Column) -> Column:
+            enters, leaves = F.get(codes, i - 1), F.get(codes, i - window - 1)
+            count = lambda code: F.ascii(F.substring(x["times"], code + 1, F.lit(1))) - ord("0")
+            put = lambda times, code, n: F.overlay(times, F.char(n + ord("0")), code + 1, F.lit(1))
+            grown = x["sum"] + F.get(weight, count(enters) + 1) - F.get(weight, count(enters))
+            shrunk = F.get(weight, count(leaves) - 1) - F.get(weight, count(leaves))
+            added = put(x["times"], enters, count(enters) + 1)
+            full = i > window
+            same = full & (enters == leaves)
+            return F.struct(
+                F.when(same, x["times"]).when(full, put(added, leaves, count(leaves) - 1)).otherwise(added).alias("times"),
+                F.when(same, x["sum"]).when(full, grown + shrunk).otherwise(grown).alias("sum"),
+                (x["breaks"] + F.when(i > 1, broken(i - 1)).otherwise(0) - F.when(full, broken(i - window)).otherwise(0)).alias("breaks"),
+                x["start"].alias("start"),
+                x["end"].alias("end"),
+            )
+
+        def marked(x: Column, i: Column) -> Column:
+            high = (i >= window) & (x["breaks"] >= breaks) & (F.lit(most) - x["sum"] / window >= threshold)
+            return F.struct(
+                x["times"].alias("times"),
+                x["sum"].alias("sum"),
+                x["breaks"].alias("breaks"),
+                F.when(high & (x["end"] == 0), i - window).otherwise(x["start"]).alias("start"),
+                F.when(high, i).otherwise(x["end"]).alias("end"),
+            )
+
+        steps = F.sequence(F.lit(1), F.size(codes))
+        ends = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"))
+        return F.aggregate(steps, first, lambda x, i: _once(step(x, i), lambda y: marked(y, i)), ends)
+
+    return _once(F.transform(F.split(value, ""), F.ascii), slide)
+
+
+def _kind(character: str) -> int:
+    return SMALL if character.islower() else CAPITAL if character.isupper() else DIGIT if character.isdigit() else SIGN
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -141,7 +170,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
 def _unknown(text: Column, known: Column, allowed: Sequence[str]) -> Column:
     """Spans of high entropy beside those in ``known`` and the allowed strings."""
 
-    def irregular(plain: Column, characters: str, threshold: float) -> Column:
+    def irregular(plain: Column, characters: str, threshold: float, breaks: int) -> Column:
         pattern = f"{characters}{{{WINDOW},}}"
 
         def parts(run: Column) -> Column:
@@ -150,7 +179,7 @@ def _unknown(text: Column, known: Column, allowed: Sequence[str]) -> Column:
 
         rated = F.transform(
             F.flatten(F.transform(_spans(plain, pattern), parts)),
-            lambda s: F.struct(s["at"].alias("at"), _irregular(s["value"], threshold).alias("part")),
+            lambda s: F.struct(s["at"].alias("at"), _irregular(s["value"], threshold, breaks).alias("part")),
         )
         return F.transform(
             F.filter(rated, lambda r: r["part"]["end"] > 0),
