@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import correlation as R
 from tillroll.operators import encoding as E
 from tillroll.operators import ordering as O
+from tillroll.operators import prediction
 from tillroll.operators import profiling as P
 from tillroll.operators import trends as T
 from tillroll.plans.invoice_jobs import table_path
@@ -191,3 +192,14 @@ def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_model_budget_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.linear_model_two(prepared_films(spark, data_dir), "gross", "budget", "votes")
+
+
+def predict_movie_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's gross as predicted by a model that has not seen it."""
+    films = movie_titles(spark, data_dir)
+    return prediction.predict_unseen(films, "gross", ("budget", "votes"), ("score", "runtime", "year"), ID_COL)
+
+
+def movie_gross_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far those predictions are off, over films with known gross."""
+    return prediction.prediction_error(predict_movie_gross(spark, data_dir), "gross")
