@@ -11,6 +11,7 @@ from tillroll.operators import encoding as E
 from tillroll.operators import ordering as O
 from tillroll.operators import profiling as P
 from tillroll.operators import trends as T
+from tillroll.plans.movie_jobs import write_encoded
 
 
 def test_impute_then_truncate(spark):
@@ -23,6 +24,16 @@ def test_impute_then_truncate(spark):
     assert E.truncate_to_long(neg, ["x"]).collect()[0].x == -2
 
 
+def test_each_column_reads_its_own_part_of_the_dictionary(spark, tmp_path):
+    films = spark.createDataFrame([(1, "b", "x"), (2, "a", None), (3, "b", "y")], "film_id long, genre string, star string")
+    write_encoded(films, str(tmp_path / "encoded"))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "encoded/films")).collect())) == [(1, 1, 0), (2, 0, -1), (3, 1, 1)]
+    dictionary = spark.read.parquet(str(tmp_path / "encoded/categories"))
+    read = dictionary.where("column = 'genre'").select("value", "code")
+    assert "PartitionFilters: [isnotnull(column" in read._jdf.queryExecution().toString()
+    assert {tuple(r) for r in read.collect()} == {("a", 0), ("b", 1)}
+
+
 def test_all_missing_column_stays_null(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "gross double")
     assert [r.gross for r in E.impute_mean(df, ["gross"]).collect()] == [None, None]

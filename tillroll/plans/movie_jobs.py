@@ -43,9 +43,11 @@ def write_encoded(films: DataFrame, path: str) -> None:
     """Write the category dictionary, then the encoded films, under ``path``.
 
     The dictionary is written first so that every film reads one fixed
-    numbering (its positions come from a sampled range partitioning)."""
+    numbering (its positions come from a sampled range partitioning), with a
+    folder for each column, so that a column's join reads its own part only."""
     cols = E.text_columns(films)
-    dictionary = materialize(E.category_dictionary(films, cols), f"{path}/categories")
+    write_table(E.category_dictionary(films, cols), f"{path}/categories", partition_by=("column",))
+    dictionary = films.sparkSession.read.parquet(f"{path}/categories")
     write_table(E.encode_categories(films, cols, dictionary), f"{path}/films")
 
 
