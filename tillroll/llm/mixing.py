@@ -16,6 +16,7 @@ included, are treated as one document.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,29 +40,30 @@ def _words(docs: DataFrame, *columns: str) -> DataFrame:
     """A row with its hash bucket for each word between white space, and for
     each character of scripts that do not part words."""
     words = docs.select(*columns, F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("word"))
-    return words.select(*columns, F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket"))
+    return words.select(*columns, F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
-def fit_domains(labelled: DataFrame) -> tuple[DataFrame, list[str]]:
+def fit_domains(words: DataFrame) -> tuple[DataFrame, list[str]]:
     """Log-probabilities p0, p1, ... of each bucket by domain, and the domains.
 
-    ``labelled`` has columns text and domain; null domains are left out.
+    ``words`` has columns domain and bucket; null domains are left out.
     """
-    counts = _words(labelled.where("domain IS NOT NULL"), "domain").groupBy("domain", "bucket").count()
-    counts = materialize(counts, new_work_path(labelled.sparkSession, "domain_words"))
+    counts = words.where("domain IS NOT NULL").groupBy("domain", "bucket").count()
+    counts = materialize(counts, new_work_path(words.sparkSession, "domain_words"))
     totals = {r["domain"]: r["n"] for r in counts.groupBy("domain").agg(F.sum("count").alias("n")).collect()}
     domains = sorted(totals)
     seen = [F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("count"))), F.lit(0)) for d in domains]
-    every = labelled.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    every = words.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
     logs = [F.log((n + 1.0) / F.lit(float(totals[d] + BUCKETS))).alias(f"p{i}") for i, (d, n) in enumerate(zip(domains, seen))]
     return every.groupBy("bucket").agg(*logs) if domains else every.select("bucket").distinct(), domains
 
 
-def memberships(docs: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:
-    """(doc_id, n_tokens, s0, s1, ...): each document's share in every domain."""
+def memberships(words: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:
+    """(doc_id, n_tokens, s0, s1, ...): each document's share in every domain,
+    from the ``words`` (doc_id, bucket) of all documents."""
     names = [f"p{i}" for i in range(len(domains))]
     # The model has one row per bucket.
-    scored = _words(docs, "doc_id").join(F.broadcast(model), "bucket").groupBy("doc_id")
+    scored = words.select("doc_id", "bucket").join(F.broadcast(model), "bucket").groupBy("doc_id")
     means = scored.agg(F.count("*").alias("n_tokens"), *[F.avg(p).alias(p) for p in names])
     best = F.greatest(*names) if len(names) > 1 else F.col(names[0])
     odds = means.select("doc_id", "n_tokens", *[F.exp(SHARPNESS * (F.col(p) - best)).alias(p) for p in names])
@@ -92,18 +94,30 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: Mapping[str, float
             break
         step = sum((F.col(s) * gap for s, gap in zip(names, gaps)), F.lit(0.0))
         rate = F.greatest(F.lit(max(0.0, least_rate)), rate - step)
+    else:
+        reached = ", ".join(f"{d} {now:.0f} of {aim:.0f}" for d, now, aim in zip(domains, totals(rate), aims))
+        warnings.warn(f"After {STEPS} steps the tokens by domain are not yet as wanted: {reached}", stacklevel=2)
     return rate
 
 
-def rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] | None = None, least_rate: float = 1.0) -> DataFrame:
+def rates(docs: DataFrame, labelled: DataFrame | str, targets: Mapping[str, float] | None = None, least_rate: float = 1.0) -> DataFrame:
     """(doc_id, n_tokens, shares, rate) for every doc_id that has words;
-    ``shares`` maps the domains to the document's share in them."""
-    model, domains = fit_domains(labelled)
+    ``shares`` maps the domains to the document's share in them.
+
+    ``labelled`` is a table with columns text and domain, or the column of
+    ``docs`` that names the domains of those known.  The column is cheaper, as
+    texts are then cut into words only once.
+    """
+    if isinstance(labelled, str):
+        known = docs.select("doc_id", "text", F.col(labelled).alias("domain"))
+        words = learned = materialize(_words(known, "doc_id", "domain"), new_work_path(docs.sparkSession, "words"))
+    else:
+        words, learned = _words(docs, "doc_id"), _words(labelled, "domain")
+    model, domains = fit_domains(learned)
     if not domains:
         none = F.create_map().cast("map<string,double>")
-        words = _words(docs, "doc_id").groupBy("doc_id").agg(F.count("*").alias("n_tokens"))
-        return words.withColumns({"shares": none, "rate": F.lit(max(1.0, least_rate))})
-    shares = materialize(memberships(docs, model, domains), new_work_path(docs.sparkSession, "memberships"))
+        return words.groupBy("doc_id").agg(F.count("*").alias("n_tokens")).withColumns({"shares": none, "rate": F.lit(max(1.0, least_rate))})
+    shares = materialize(memberships(words, model, domains), new_work_path(docs.sparkSession, "memberships"))
     rate = fit_rates(shares, domains, targets, least_rate)
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*[f"s{i}" for i in range(len(domains))]))
     return shares.select("doc_id", "n_tokens", named.alias("shares"), rate.alias("rate"))
@@ -116,7 +130,7 @@ def copies(rate: Column, doc_id: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] | None = None, least_rate: float = 1.0) -> DataFrame:
+def mixed(docs: DataFrame, labelled: DataFrame | str, targets: Mapping[str, float] | None = None, least_rate: float = 1.0) -> DataFrame:
     """``docs`` with every row repeated as often as its rate asks for."""
     found = rates(docs, labelled, targets, least_rate).select(F.col("doc_id").alias("id"), "rate")
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left")
@@ -129,7 +143,7 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rates that even out the languages of all documents; the documents whose
     language is known are the labelled table."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = rates(docs, docs.select("text", F.col("lang").alias("domain")))
+    found = rates(docs, "lang")
     number = F.coalesce("rate", F.lit(1.0))
     joined = docs.select("doc_id").join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return joined.select(
