@@ -43,7 +43,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of rarer languages repeated; none is dropped."""
-    return mixed(docs, docs.select("text", F.col("lang").alias("domain")))
+    return mixed(docs, "lang")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
