@@ -13,7 +13,6 @@ everything when no document is labelled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +23,14 @@ from pyspark.sql import functions as F
 LENGTH = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
-PER_LANGUAGE = 1500
+PER_LANGUAGE = 1000  # up to 1,000, Spark picks them in every task before it shuffles
 PER_DOCUMENT = 3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and Roman numerals are not."""
+    return any(map(str.isalpha, text))
 
 
 def windows_of(text: str) -> np.ndarray:
@@ -108,7 +111,7 @@ def fit_languages(labelled: DataFrame) -> ByteNetwork:
         for frame in frames:
             rows = []
             for doc_id, lang, text in frame.itertuples(index=False):
-                found = windows_of(text) if _LETTER.search(text) else np.empty((0, LENGTH))
+                found = windows_of(text) if has_letter(text) else np.empty((0, LENGTH))
                 for at in np.unique(np.linspace(0, len(found) - 1, PER_DOCUMENT).astype(int)) if len(found) else ():
                     rows.append((doc_id, lang, int(at), found[at].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "lang", "at", "bytes"])
@@ -130,7 +133,7 @@ def language_of(text: Column, network: ByteNetwork) -> Column:
     """A struct of the language of each text and its probability."""
 
     def one(text: str | None) -> tuple[str, float]:
-        if not text or not network.languages or not _LETTER.search(text):
+        if not text or not network.languages or not has_letter(text):
             return UNKNOWN, 0.0
         share = network.probabilities(windows_of(text)).mean(axis=0)
         return network.languages[int(share.argmax())], min(1.0, float(share.max()))
