@@ -168,3 +168,13 @@ def test_number_duplicates_spreads_one_key_over_tasks(spark):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     # no window hands a whole duplicate key to one task
     assert "row_number()" not in plan
+
+
+def test_purge_moves_rows_once_and_sorts_none(spark):
+    df = spark.createDataFrame([line(inv=str(i // 2 if i < 6 else i)) for i in range(10)], LINE_SCHEMA)
+    purged = C.purge_duplicates(df)
+    assert sorted(r.InvoiceNo for r in purged.collect()) == ["6", "7", "8", "9"]
+    plan = purged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    # keys are counted by hash, not by their texts
+    assert "HashAggregate(keys=[_key1" in plan and "HashAggregate(keys=[InvoiceNo" not in plan

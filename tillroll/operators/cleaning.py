@@ -46,6 +46,13 @@ def repeated_keys(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEY, null_equal
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+def _key_hash(keys: Sequence[str]) -> list[Column]:
+    """128 bits, as two numbers, that stand for a key: in a table of ten billion
+    lines, the chance that any two keys agree is below 10^-18.  A key with a
+    NULL part does not agree with one that has none."""
+    return [F.xxhash64(F.lit(seed), _all_present(keys), *keys) for seed in (1, 2)]
+
+
 def purge_duplicates(
     df: DataFrame,
     keys: Sequence[str] = DUPLICATE_KEY,
@@ -58,10 +65,17 @@ def purge_duplicates(
     first included, as a delete by key does; a key with a NULL part never
     matches and its rows are kept.  ``keep='first'`` keeps the first row of
     each key under ``order_by`` (ordinary deduplication).
+
+    To remove whole keys, rows are counted by a hash of the key, so the count
+    moves 16 bytes a row, not the texts.  The rows themselves move once and
+    are looked up in a hash table of the repeated keys, without being sorted.
     """
     if keep == "none":
-        reps = repeated_keys(df, keys, null_equal=False).select(*keys)
-        return df.join(reps, list(keys), "left_anti").select(*df.columns)
+        names = ["_key1", "_key2"]
+        hashed = df.where(_all_present(keys)).select(*[h.alias(n) for h, n in zip(_key_hash(keys), names)])
+        reps = repeated_keys(hashed, names).select(*names)
+        same = [h == F.col(n) for h, n in zip(_key_hash(keys), names)]
+        return df.join(reps.hint("shuffle_hash"), same, "left_anti")
     if keep == "first":
         numbered = number_duplicates(df, keys, order_by)
         return numbered.where(F.col("rn") == 1).drop("rn")
