@@ -178,3 +178,11 @@ def test_purge_moves_rows_once_and_sorts_none(spark):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     # keys are counted by hash, not by their texts
     assert "HashAggregate(keys=[_key1" in plan and "HashAggregate(keys=[InvoiceNo" not in plan
+
+
+def test_cleaning_tables_are_stored_compactly(spark, tmp_path):
+    from tillroll.plans.cleaning import run_cleaning
+
+    done = run_cleaning(spark.createDataFrame([line(inv=str(i)) for i in range(9)], LINE_SCHEMA), str(tmp_path / "out"))
+    files = done.deduplicated.inputFiles() + done.clean.inputFiles()
+    assert done.clean.count() == 9 and all(f.endswith(".zstd.parquet") for f in files)

@@ -81,9 +81,9 @@ def run_cleaning(lines: DataFrame, out_path: str, threshold: float = 3.0) -> Cle
     """Clean ``lines`` and write ``deduplicated``, ``clean`` and
     ``stage_counts`` tables under ``out_path`` (a new folder)."""
     spark = lines.sparkSession
-    deduplicated = materialize(deduplicated_lines(lines), f"{out_path}/deduplicated")
+    deduplicated = materialize(deduplicated_lines(lines), f"{out_path}/deduplicated", "zstd")
     clean_plan = price_checked_lines(quantity_checked_lines(deduplicated, threshold), threshold)
-    clean = materialize(clean_plan, f"{out_path}/clean")
+    clean = materialize(clean_plan, f"{out_path}/clean", "zstd")
     counts = stage_count_frame(lines, deduplicated, clean, threshold)
     write_table(counts.coalesce(1), f"{out_path}/stage_counts")
     return _open(spark, out_path)

@@ -14,22 +14,24 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Write ``df`` to a new location; fails if the location already exists."""
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back.
 
     Cuts the lineage: later plans scan the written files instead of
     recomputing ``df``, and a lost executor costs a re-read, not a re-run of
     the whole chain.  ``path`` must be on shared storage.
     """
-    write_table(df, path)
+    write_table(df, path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
