@@ -35,14 +35,18 @@ from tillroll.session import new_work_path
 from tillroll.sources.tables import write_table
 
 END = 0
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 DECODED_TOGETHER = 500
 BLOCK = "shard int, doc_id long, bits binary, checkpoints array<long>, n_tokens long, before long"
 
 
 class Words(dict):
     """The ids of words, as bytes, found with a byte-level BPE tokenizer when
-    first asked for."""
+    first asked for.
+
+    Most distinct words of a corpus occur once.  ``forget`` therefore drops the
+    words not used since it was last called, and frequent ones stay known.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -50,8 +54,16 @@ class Words(dict):
         if not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
         self.cut, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.earlier: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
 
     def __missing__(self, key: str) -> bytes:
+        if key in self.earlier:
+            ids = self[key] = self.earlier[key]
+            return ids
         pieces = ["Ġ" + key] if key.isascii() and key.isalpha() else [p for p, _ in self.cut(spelled(key))]
         ids = self[key] = array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
         return ids
@@ -76,9 +88,12 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         words = words_for(vocabulary)
-        if len(words) > KNOWN_WORDS:
-            words.clear()
-        return pd.Series([np.append(words.encode(x), END).astype(dtype).tobytes() for x in texts], dtype=object)
+        out = []
+        for text in texts:
+            if len(words) > KNOWN_WORDS:
+                words.forget()
+            out.append(np.append(words.encode(text), END).astype(dtype).tobytes())
+        return pd.Series(out, dtype=object)
 
     return docs.select(F.col("doc_id").cast("long"), encode("text").alias("ids"))
 
@@ -177,6 +192,9 @@ def _decode(code: Code, bits: list[bytes], checkpoints: list[np.ndarray], n_toke
 
 @lru_cache(maxsize=1)
 def code_for(lengths: bytes) -> Code:
+    # Packing and unpacking run in the worker processes that encoded the texts,
+    # where the known words would stay in memory.
+    words_for.cache_clear()
     return Code(np.frombuffer(lengths, dtype=np.uint8))
 
 
