@@ -12,13 +12,16 @@ what links connect is one component, of which one document stays.
 3. Registers are grouped in bands, and texts that share a band are candidates.
    Bands are as long as the threshold allows: at 0.85, 32 bands of 8 registers
    miss 4 pairs in 100,000; at 0.8, 42 bands of 6 miss 3 in a million.
-4. Every text is first compared with the centre of each of its band buckets,
-   the text that meets most others.  That joins most of a large group in as
-   many comparisons as it has members.  Of the others, two that have the same
-   centre and are not linked with it can only be linked with each other if
-   they differ from it in the same shingles, so they are looked up by these
-   differences; a bucket's texts with different centres are all compared.
-   No candidate is left out, and edited copies are not paired with each other.
+4. Texts are grouped around the text that meets most others, and a group's
+   usual shingles are those that most of its texts have, whether or not one
+   text has them all.  Every text is first compared with the centre of its
+   group, the text closest to the usual shingles, and with the text that meets
+   most others in each of its band buckets.  That joins most of a large group
+   in as many comparisons as it has members.  Of the others, two of one group
+   can only be linked with each other if they differ from the usual shingles
+   in the same places, so they are looked up by these differences; a bucket's
+   texts of different groups are all compared.  No candidate is left out, and
+   edited copies are not paired with each other.
 5. Registers give an estimate of the similarity, corrected for registers
    that agree by chance; pairs that it rules out by five standard errors are
    dropped.  The full shingle sets decide on the others.
@@ -203,12 +206,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     above = nearest.select(F.col("doc_id").alias("_id"), F.col("centre").alias("_above"))
     nearest = save(nearest.join(above, F.col("centre") == F.col("_id")).select("doc_id", F.col("_above").alias("centre")), "centres")
     sets = save(docs.join(nearest.select("doc_id"), "doc_id").select("doc_id", _set_bytes("text").alias("hashes")), "shingles")
+    usual = save(_usual_shingles(nearest, sets), "usual")
+    groups = save(_closest(nearest, sets, usual, percent), "usual")
+    nearest = save(nearest.join(groups.select("group", "centre"), F.col("group") == nearest["centre"]).select("doc_id", groups["centre"]), "centres")
 
     star = members.select("doc_id", F.col("centre.doc_id").alias("centre")).union(nearest).where("doc_id <> centre")
     star = star.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     links = save(_confirm(star, one_each, sets, percent), "links")
     known = save(_with_components(nearest, components(links)), "groups")
-    rest = _alike_apart_from_centre(known, sets, percent).union(_of_different_centres(members, known))
+    rest = _alike_apart_from_usual(known, sets, groups, percent).union(_of_different_centres(members, known))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = save(_confirm(rest.join(star, ["a", "b"], "left_anti"), one_each, sets, percent), "links")
     found = components(links.union(more))
@@ -233,47 +239,101 @@ def _with_components(nearest: DataFrame, found: DataFrame) -> DataFrame:
     return joined.select("doc_id", "centre", component.alias("component"), (component != F.coalesce("main", "centre")).alias("outside"))
 
 
-def _differences(percent: int) -> Column:
-    """The shingles in which a text and its centre differ, and how many of the
-    first of them have to be looked up.
+@F.pandas_udf(ArrayType(LongType()))
+def _apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    """The shingles that only one of two sets has."""
+    both = [np.setxor1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True) for x, y in zip(a, b)]
+    return pd.Series([x.view(np.int64) for x in both], dtype=object)
 
-    Let a text x not be linked with the centre, and y add A shingles to the
-    centre's and lack R of them.  Counting common and all shingles of x and y
-    shows that they can only be linked if x shares more than
-    (100 R + percent A) / (100 + percent) of y's differences.  Any choice of
-    y's differences that leaves out fewer than that therefore meets those of
-    x.  Added shingles are rarer than missing ones, so they come first.
-    """
 
-    @F.pandas_udf("shingles array<long>, n_first int")
-    def differ(texts: pd.Series, centres: pd.Series, outside: pd.Series) -> pd.DataFrame:
-        rows = []
-        for x, y, every in zip(texts, centres, outside):
-            own, main = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            added, lacking = np.setdiff1d(own, main, True), np.setdiff1d(main, own, True)
-            both = np.concatenate([added, lacking]).view(np.int64)
-            n_first = len(both) - (100 * len(lacking) + percent * len(added)) // (100 + percent)
-            rows.append((both if every else both[:n_first], n_first))
-        return pd.DataFrame(rows, columns=["shingles", "n_first"])
+@F.pandas_udf(BinaryType())
+def _turned(hashes: pd.Series, shingles: pd.Series) -> pd.Series:
+    """Each set without those of the ``shingles`` it has, and with the others."""
+    changes = [np.array([] if x is None else x, dtype=np.int64).view(np.uint64) for x in shingles]
+    return pd.Series([np.setxor1d(np.frombuffer(x, np.uint64), y).tobytes() for x, y in zip(hashes, changes)], dtype=object)
 
-    return differ("hashes", "centre_hashes", "outside")
 
+def _usual_shingles(nearest: DataFrame, sets: DataFrame) -> DataFrame:
+    """(group, usual): the shingles that most texts with the same centre have.
 
-def _alike_apart_from_centre(known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components with the same centre that may be linked."""
+    Only differences from the centre are counted: where more than half of the
+    texts differ from it, the centre is the unusual one.
+    """
+    grouped = nearest.select("doc_id", F.col("centre").alias("group"))
+    main = sets.select(F.col("doc_id").alias("group"), F.col("hashes").alias("main")).dropDuplicates(["group"])
+    texts = grouped.join(sets, "doc_id").join(main, "group")
+    counts = texts.select("group", F.explode(_apart("hashes", "main")).alias("shingle")).groupBy("group", "shingle").count()
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
+    changes = counts.join(sizes, "group").where("2 * count > size").groupBy("group").agg(F.collect_list("shingle").alias("changes"))
+    return main.join(sizes, "group").join(changes, "group", "left").select("group", _turned("main", "changes").alias("usual"))
+
+
+def _distance(percent: int) -> Column:
+    """100 for each usual shingle that a text lacks, ``percent`` for each that it adds."""
+
+    @F.pandas_udf("long")
+    def distance(texts: pd.Series, usual: pd.Series) -> pd.Series:
+        pairs = [(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(texts, usual)]
+        both = [len(x) + len(y) - len(np.union1d(x, y)) for x, y in pairs]
+        return pd.Series([100 * (len(y) - n) + percent * (len(x) - n) for (x, y), n in zip(pairs, both)], dtype="int64")
+
+    return distance("hashes", "usual")
+
+
+def _closest(nearest: DataFrame, sets: DataFrame, usual: DataFrame, percent: int) -> DataFrame:
+    """(group, centre, least, usual): each group's text at the ``least``
+    distance from the usual shingles."""
+    texts = nearest.select("doc_id", F.col("centre").alias("group")).join(sets, "doc_id").join(usual, "group")
+    rated = texts.select("group", F.struct(_distance(percent).alias("least"), "doc_id").alias("text"))
+    best = rated.groupBy("group").agg(F.min("text").alias("text"))
+    return best.join(usual, "group").select("group", F.col("text.doc_id").alias("centre"), "text.least", "usual")
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _differences(texts: pd.Series, usual: pd.Series) -> pd.Series:
+    """The shingles that a text adds to the usual ones, then those it lacks,
+    each in order: added ones are rarer, so they are looked up first."""
+    rows = []
+    for x, y in zip(texts, usual):
+        own, main = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        rows.append(np.concatenate([np.setdiff1d(own, main, True), np.setdiff1d(main, own, True)]).view(np.int64))
+    return pd.Series(rows, dtype=object)
+
+
+def _alike_apart_from_usual(known: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in the same group that may be linked.
+
+    Counting common and all shingles shows that two texts are linked if, and
+    only if, (100 + percent) times the number of differences from the usual
+    shingles that they share is at least the sum of their distances less
+    (100 - percent) times the number of usual shingles.  The first difference
+    they share has all others behind it in both texts, so it only counts where
+    enough of them follow (``reach``).  A text outside the centre's component
+    shares at least one with any it is linked with, as no distance is below
+    that of the centre.
+    """
     spark = known.sparkSession
     open_groups = known.groupBy("centre").agg(F.count_if("outside").alias("n"), F.count("*").alias("size")).where("n > 0 AND size > 1")
     compared = known.join(open_groups.select("centre"), "centre", "left_semi").where("doc_id <> centre").join(sets, "doc_id")
-    compared = compared.join(sets.select(F.col("doc_id").alias("centre"), F.col("hashes").alias("centre_hashes")), "centre")
-    found = compared.select("doc_id", "centre", "component", "outside", _differences(percent).alias("d"))
-    rows = found.select("*", F.posexplode("d.shingles").alias("at", "shingle"))
-    rows = rows.select("doc_id", "component", "outside", (F.col("at") < F.col("d.n_first")).alias("first"), F.xxhash64("centre", "shingle").alias("key"))
+    compared = compared.join(groups.select("centre", "usual", "least"), "centre")
+    allowed = (100 - percent) * F.length("usual") / 8
+    found = compared.select(
+        "doc_id", "centre", "component", "outside", "least", allowed.cast("long").alias("allowed"),
+        _distance(percent).alias("distance"), _differences("hashes", "usual").alias("shingles"),
+    )
+    rows = found.select("*", F.posexplode("shingles").alias("at", "shingle"))
+    rows = rows.withColumn("reach", (100 + percent) * (F.size("shingles") - F.col("at")) - F.col("distance"))
+    rows = rows.select(
+        "doc_id", "component", "reach", (F.col("distance") - F.col("allowed")).alias("beyond"),
+        (F.col("outside") & (F.col("reach") >= F.col("least") - F.col("allowed"))).alias("outside"),
+        (F.col("reach") > -F.col("least")).alias("first"), F.xxhash64("centre", "shingle").alias("key"),
+    ).where("outside OR first")
     rows = _with_main(materialize(rows, new_work_path(spark, "differences")), "key", "component")
     rows = materialize(rows, new_work_path(spark, "differences"))
-    outside = rows.where("outside").select("key", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), "minor")
-    first = rows.where("first").select("key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("minor").alias("minor_b"))
-    pairs = outside.where("minor").join(first, "key").union(outside.where("NOT minor").join(first.where("minor_b"), "key"))
-    return pairs.where("of_a <> of_b").select("a", "b")
+    a, b = rows.where("outside").alias("a"), rows.where("first").alias("b")
+    enough = F.expr("a.key = b.key AND a.component <> b.component AND a.reach >= b.beyond AND b.reach >= a.beyond")
+    pairs = a.where("minor").join(b, enough).union(a.where("NOT minor").join(b.where("minor"), enough))
+    return pairs.toDF(*[f"{c}_{end}" for end in "ab" for c in rows.columns]).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
 def _of_different_centres(members: DataFrame, known: DataFrame) -> DataFrame:
