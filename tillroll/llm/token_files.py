@@ -102,19 +102,22 @@ def _dtype(size: int) -> str:
     return "<u2" if size <= 1 << 16 else "<u4"
 
 
-def count_ids(ids: DataFrame, size: int) -> np.ndarray:
-    """How often each id occurs in the corpus; one row per id and task moves."""
+def _tally(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    # This runs in the worker processes that encoded the texts, and the ids are
+    # sorted next: the known words would stay in memory all the while.
+    words_for.cache_clear()
+    counts = np.zeros(size, dtype=np.int64)
+    for frame in frames:
+        for part in range(0, len(frame), 500):
+            joined = b"".join(frame["ids"].iloc[part : part + 500])
+            counts += np.bincount(np.frombuffer(joined, dtype=_dtype(size)), minlength=size)
+    used = np.flatnonzero(counts)
+    yield pd.DataFrame({"id": used, "n": counts[used]})
 
-    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(size, dtype=np.int64)
-        for frame in frames:
-            for part in range(0, len(frame), 500):
-                joined = b"".join(frame["ids"].iloc[part : part + 500])
-                counts += np.bincount(np.frombuffer(joined, dtype=_dtype(size)), minlength=size)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"id": used, "n": counts[used]})
 
-    rows = ids.select("ids").mapInPandas(tally, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+def count_ids(ids: DataFrame, size: int) -> np.ndarray:
+    """How often each id occurs in the corpus; one row per id and task moves."""
+    rows = ids.select("ids").mapInPandas(lambda frames: _tally(frames, size), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size, dtype=np.int64)
     counts[rows["id"].to_numpy(dtype=np.int64)] = rows["n"]
     return counts
