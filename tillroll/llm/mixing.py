@@ -33,7 +33,9 @@ CLOSE = 1e-4
 SPACE = r"\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 # Thai, Lao, Burmese, Khmer, kana and Han: written without spaces between words.
 UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3001}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}"
-TOKEN = f"[{UNSPACED}]|[^{SPACE}{UNSPACED}]++"
+IN_WORD = f"[^{SPACE}{UNSPACED}]"
+# Most words are ASCII alone, which is quicker to test than all other ranges.
+TOKEN = f"[!-~]++(?!{IN_WORD})|[{UNSPACED}]|{IN_WORD}++"
 
 
 def _words(docs: DataFrame, *columns: str) -> DataFrame:
