@@ -17,6 +17,7 @@ Every document ends with the id ``END``.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,9 +37,36 @@ from tillroll.sources.tables import write_table
 
 END = 0
 KNOWN_WORDS = 200_000
-DECODED_TOGETHER = 500
+TEXTS_TOGETHER = 500
 BLOCK = "shard int, doc_id long, bits binary, checkpoints array<long>, n_tokens long, before long"
 
+# The letters, numbers and spaces before U+0100, and how a byte-level tokenizer
+# cuts texts of such characters and writes them.
+_L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+_PARTS = re.compile(f" ?[{_L}]+|'(?:[sdmt]|ll|ve|re)| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+_WRITTEN = {c: "".join(x for x, _ in ByteLevel(False, use_regex=False).pre_tokenize_str(chr(c))) for c in range(256)}
+
+
+class Parts(dict):
+    """The ids of the parts of texts in Latin letters, as bytes.  There are
+    fewer of them than words, which may have punctuation at their ends."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+        self.earlier: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        self.earlier = dict(self)
+        self.clear()
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.earlier.get(part)
+        if ids is None:
+            ids = array("I", [t.id for t in self.tokenize(part.translate(_WRITTEN))]).tobytes()
+        self[part] = ids
+        return ids
+
 
 class Words(dict):
     """The ids of words, as bytes, found with a byte-level BPE tokenizer when
@@ -54,6 +82,8 @@ class Words(dict):
         if not isinstance(tokenizer.pre_tokenizer, ByteLevel) or tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
         self.cut, self.model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self.tokenizer, self.parts = tokenizer, Parts(tokenizer)
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.earlier: dict[str, bytes] = {}
 
     def forget(self) -> None:
@@ -73,6 +103,19 @@ class Words(dict):
             return np.empty(0, dtype=np.uint32)
         return np.frombuffer(b"".join(map(self.__getitem__, keys_of(text))), dtype=np.uint32)
 
+    def encode_any(self, text: str | None) -> np.ndarray:
+        """The ids of ``text``, found in the quickest way there is for it."""
+        for known in (self, self.parts):
+            if len(known) > KNOWN_WORDS:
+                known.forget()
+        if text and any(token in text for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        try:
+            (text or "").encode("latin-1")
+        except UnicodeEncodeError:
+            return self.encode(text)
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, _PARTS.findall(text or ""))), dtype=np.uint32)
+
 
 @lru_cache(maxsize=1)
 def words_for(vocabulary: str) -> Words:
@@ -85,15 +128,14 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``END`` last.  A null text counts as empty."""
     dtype = _dtype(Tokenizer.from_str(vocabulary).get_vocab_size())
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         words = words_for(vocabulary)
         out = []
-        for text in texts:
-            if len(words) > KNOWN_WORDS:
-                words.forget()
-            out.append(np.append(words.encode(text), END).astype(dtype).tobytes())
-        return pd.Series(out, dtype=object)
+        for part in range(0, len(texts), TEXTS_TOGETHER):
+            for text in texts.slice(part, TEXTS_TOGETHER).to_pylist():
+                out.append(np.append(words.encode_any(text), END).astype(dtype).tobytes())
+        return pa.array(out, pa.binary())
 
     return docs.select(F.col("doc_id").cast("long"), encode("text").alias("ids"))
 
@@ -123,6 +165,26 @@ def count_ids(ids: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def _blocks(ordered: DataFrame, key: bytes) -> DataFrame:
+    """The blocks of sorted documents (doc_id, ids); ``key`` has the code's
+    lengths.  One function packs and counts: two would take a worker process
+    each, and these stay, with their memory."""
+    dtype = _dtype(len(key))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            arrays = [np.frombuffer(x.as_buffer(), dtype=dtype) for x in batch["ids"]]
+            n_tokens = np.array([len(x) for x in arrays], dtype=np.int64)
+            ends = total + np.cumsum(n_tokens)
+            total = int(ends[-1]) if len(ends) else total
+            bits, checkpoints = zip(*map(code_for(key).encode, arrays)) if arrays else ((), ())
+            columns = [pa.array(bits, pa.binary()), pa.array(checkpoints, pa.list_(pa.int64())), pa.array(n_tokens), pa.array(ends - n_tokens)]
+            yield pa.RecordBatch.from_arrays([batch["shard"], batch["doc_id"], *columns], ["shard", "doc_id", "bits", "checkpoints", "n_tokens", "before"])
+
+    return ordered.select(F.spark_partition_id().alias("shard"), "doc_id", "ids").mapInArrow(pack, BLOCK)
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     """Encode ``docs`` (doc_id, text) and write the file set to ``path``."""
     spark = docs.sparkSession
@@ -133,26 +195,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     lengths = code_lengths(count_ids(ids, size))
     code_table = pd.DataFrame({"id": range(size), "bits": lengths.astype(np.int64)})
     write_table(spark.createDataFrame(code_table, "id long, bits long").coalesce(1), f"{path}/code")
-    key = lengths.tobytes()
-
-    @F.pandas_udf("bits binary, checkpoints array<long>, n_tokens long")
-    def pack(rows: pd.Series) -> pd.DataFrame:
-        arrays = [np.frombuffer(x, dtype=_dtype(size)) for x in rows]
-        packed = [(*code_for(key).encode(x), len(x)) for x in arrays]
-        return pd.DataFrame(packed, columns=["bits", "checkpoints", "n_tokens"])
-
-    def count_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            ends = total + np.cumsum(batch["n_tokens"].to_numpy())
-            total = int(ends[-1]) if len(ends) else total
-            before = pa.array(ends - batch["n_tokens"].to_numpy(), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, before], [*batch.schema.names, "before"])
-
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ids.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
-    blocks = ordered.select(F.spark_partition_id().alias("shard"), "doc_id", pack("ids").alias("packed"))
-    blocks.select("shard", "doc_id", "packed.*").mapInArrow(count_before, BLOCK).write.parquet(f"{path}/blocks")
+    _blocks(ordered, lengths.tobytes()).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -164,8 +209,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     @F.pandas_udf("binary")
     def unpack(bits: pd.Series, checkpoints: pd.Series, n_tokens: pd.Series) -> pd.Series:
         out: list[bytes] = []
-        for part in range(0, len(bits), DECODED_TOGETHER):
-            some = slice(part, part + DECODED_TOGETHER)
+        for part in range(0, len(bits), TEXTS_TOGETHER):
+            some = slice(part, part + TEXTS_TOGETHER)
             out += _decode(code_for(key), list(bits[some]), list(checkpoints[some]), n_tokens[some].to_numpy())
         return pd.Series(out, dtype=object)
 
