@@ -178,14 +178,22 @@ def merges_for(vocabulary: bytes) -> Merges:
     return Merges(vocabulary)
 
 
+def encode_batches(batches: Iterator[pa.Array], merges: Merges) -> Iterator[pa.Array]:
+    """Arrays of ids for the texts of one task.  Its words are forgotten at the
+    end, as the process may do other work next."""
+    for texts in batches:
+        rows = list(merges.encode([x or "" for x in texts.to_pylist()]))
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+    merges.known.clear()
+
+
 def token_ids(text: Column, vocabulary: bytes) -> Column:
     """The ids of each text as an array."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        rows = list(merges_for(vocabulary).encode([x or "" for x in texts.to_pylist()]))
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encode_batches(batches, merges_for(vocabulary))
 
     # Without this mark, Spark encodes anew for every use of the ids.
     return encode.asNondeterministic()(text)

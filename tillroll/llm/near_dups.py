@@ -159,13 +159,18 @@ def _linked(percent: int) -> Column:
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are linked: by sketch first, then by full set."""
+    """The pairs (a, b) that are linked: by sketch first, then by full set.
+
+    The pairs are stored in between.  Both tests in one task would each take a
+    worker process, and these stay, with their memory, for the work that follows.
+    """
     for end in "ab":
         side = sketches.select(
             F.col("doc_id").alias(end), F.col("registers").alias(f"regs_{end}"), F.col("n_shingles").alias(f"size_{end}")
         )
         pairs = pairs.join(side, end)
     pairs = pairs.where(_may_reach(percent / 100)).select("a", "b")
+    pairs = materialize(pairs, new_work_path(pairs.sparkSession, "pairs"))
     for end in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("hashes").alias(f"set_{end}")), end)
     return pairs.where(_linked(percent)).select("a", "b")
